@@ -253,7 +253,7 @@ def validate_listings(transformed: DataFrame) -> DataFrame:
     return with_violations(ok).select(*KEY, "valid", "violations")
 
 
-def conform_listing(df: DataFrame) -> DataFrame:
+def conform_listing(df: DataFrame, extra=()) -> DataFrame:
     """Valid transformed rows in listings shape: 32-bit integers, tmu defaulted."""
     return df.select(
         *KEY,
@@ -264,6 +264,7 @@ def conform_listing(df: DataFrame) -> DataFrame:
         "vin",
         F.col("sale_price").cast("int").alias("sale_price"),
         "sold", "auction_end_date", "transmission", "listing_details_raw",
+        *extra,
     )
 
 
