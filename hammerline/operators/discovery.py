@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hammerline.config import DEFAULT_SITES, Sites
+from hammerline.lineage import materialize
 from hammerline.functions.text import (
     epoch_date,
     epoch_in_range,
@@ -405,7 +406,7 @@ def discovery_summary(
     sites: Sites = DEFAULT_SITES,
 ) -> DataFrame:
     """One summary row per (site, run): inspected, new, known or updated, failed."""
-    cut = apply_cutoff(feed_rows(feed_pages, sites), max_candidates)
+    cut = materialize(apply_cutoff(feed_rows(feed_pages, sites), max_candidates))
     return discovery_counts(cut, discovered, feed_pages)
 
 
@@ -420,8 +421,7 @@ def assign_ids(
     from a prefix sum over the run table, item ordinals from the per-run
     prefix sums, so no global sort of items is needed.
     """
-    rows = feed_rows(feed_pages, sites)
-    cut = apply_cutoff(rows, None)
+    cut = materialize(apply_cutoff(feed_rows(feed_pages, sites), None))
     ok = cut.where(F.col("state") == "ok")
     runs = run_starts(feed_pages)
     sizes = cut.groupBy(*RUN).agg(F.max("ordinal").alias("_n"))

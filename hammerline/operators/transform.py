@@ -268,10 +268,19 @@ def conform_listing(df: DataFrame, extra=()) -> DataFrame:
     )
 
 
-def unified_listings(raw_html: DataFrame, raw_json: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Both sites' valid normalised listings in one listings-shaped table."""
+def unified_listings(
+    raw_html: DataFrame, raw_json: DataFrame, sites: Sites = DEFAULT_SITES, materialize=None
+) -> DataFrame:
+    """Both sites' valid normalised listings in one listings-shaped table.
+
+    ``materialize`` (e.g. a checkpoint) is applied to the transformed rows
+    before filtering, so the rule expressions are evaluated once instead of
+    being inlined into the filter conditions.
+    """
     both = transform_html(raw_html, sites).unionByName(
         transform_json(raw_json, sites).withColumn("year", F.col("year").cast("int"))
     )
+    if materialize is not None:
+        both = materialize(both)
     valid = with_violations(both.where(F.col("error").isNull())).where(F.col("valid"))
     return conform_listing(valid)

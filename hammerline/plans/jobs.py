@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hammerline.config import DEFAULT_SITES, Sites
+from hammerline.lineage import materialize
 from hammerline.operators import discovery as D
 from hammerline.operators import eligibility as E
 from hammerline.operators import state as S
@@ -24,15 +25,6 @@ from hammerline.sources.documents import latest_fetch_error
 QUARANTINE_COLUMNS = ["source_site", "source_listing_id", "stage", "error"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage before one result feeds several tables.
-
-    A reliable checkpoint to the shared checkpoint folder: the page parse and
-    rule evaluation run once, and a lost executor recomputes nothing upstream.
-    """
-    return df.checkpoint(eager=True)
-
-
 # ---------------------------------------------------------------- discovery
 
 @dataclass
@@ -53,7 +45,7 @@ def discover_plan(
 ) -> DiscoveryResult:
     """One discovery run: that run's pages to a new discovered-listings state."""
     pages = feed_pages.where((F.col("source_site") == source_site) & (F.col("run_id") == run_id))
-    cut = D.apply_cutoff(D.feed_rows(pages, sites), max_candidates)
+    cut = materialize(D.apply_cutoff(D.feed_rows(pages, sites), max_candidates))
     batch = D.latest_per_key_from(cut)
     new_state = D.upsert_discovered(discovered, batch, now).select(*S.DISCOVERED_COLUMNS)
     summary = D.discovery_counts(cut, discovered, pages)

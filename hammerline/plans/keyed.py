@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hammerline.config import DEFAULT_SITES, Sites, prepare_session
 from hammerline.operators import eligibility as E
 from hammerline.operators import state as S
+from hammerline.lineage import materialize
 from hammerline.plans import jobs as J
 from hammerline.plans.runs import State
 from hammerline.plans.workspace import Workspace
@@ -26,7 +27,7 @@ def ingest_keys_plan(keys: DataFrame, docs: DataFrame, state: State, now, sites:
     k = keys.select(*KEY).distinct()
     latest = k.join(latest_usable(docs, sites), KEY, "left")
     found = latest.where(F.col("document").isNotNull())
-    judged = E.screen(found, sites)
+    judged = materialize(E.screen(found, sites))
     disc = state.discovered.select(*KEY, "id", "url")
     judged = judged.join(disc, KEY, "left")
     accepted = judged.where(F.col("eligible"))
@@ -57,7 +58,7 @@ def transform_keys_plan(keys: DataFrame, state: State, now, sites: Sites = DEFAU
     rows = []
     for raw in (state.raw_html, state.raw_json):
         rows.append(J.transform_rows(raw.join(k, KEY, "left_semi"), sites))
-    allrows = rows[0].unionByName(rows[1])
+    allrows = materialize(rows[0].unionByName(rows[1]))
     loaded = allrows.where(F.col("outcome") == "loaded")
     new_listings = S.upsert_listings(state.listings, J.load_batch(allrows), now)
     new_html = S.mark_processed(state.raw_html, loaded.select(*KEY))
@@ -141,7 +142,7 @@ def rebuild_plan(state: State, now, sites: Sites = DEFAULT_SITES):
 
     Returns (listings, raw_html, raw_json, quarantine).
     """
-    rows = J.transform_rows(state.raw_html, sites).unionByName(J.transform_rows(state.raw_json, sites))
+    rows = materialize(J.transform_rows(state.raw_html, sites).unionByName(J.transform_rows(state.raw_json, sites)))
     loaded = rows.where(F.col("outcome") == "loaded").select(*KEY)
     listings = S.upsert_listings(state.listings, J.load_batch(rows), now)
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hammerline.config import DEFAULT_SITES, Sites, prepare_session
+from hammerline.lineage import materialize
 from hammerline.operators import discovery as D
 from hammerline.operators import state as S
 from hammerline.plans import jobs as J
@@ -184,8 +185,7 @@ def backfill_plan(feed_pages: DataFrame, discovered: DataFrame, sites: Sites = D
     discovered_at for keys new to the snapshot. New ids rise with first
     arrival across runs. Returns (discovered state, per-run summary).
     """
-    rows = D.feed_rows(feed_pages, sites)
-    cut = D.apply_cutoff(rows, None)
+    cut = materialize(D.apply_cutoff(D.feed_rows(feed_pages, sites), None))
     runs = D.run_starts(feed_pages)
     sizes = cut.groupBy(*D.RUN).agg(F.max("ordinal").alias("_n"))
     before = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,6 +24,7 @@ from hammerline.operators import transform as T
 from hammerline.functions import page_rules as P
 from hammerline.functions.models import model_family
 from hammerline.functions.text import with_link_id
+from hammerline.lineage import materialize
 from hammerline.plans import jobs as J
 from hammerline.plans import keyed as K
 from hammerline.plans import runs as RUNS
@@ -261,12 +262,12 @@ def _transformed(t: Tables) -> DataFrame:
 
 
 def validate_listings(spark, data_dir):
-    return T.validate_listings(_transformed(_t(spark, data_dir)))
+    return T.validate_listings(materialize(_transformed(_t(spark, data_dir))))
 
 
 def unified_listings(spark, data_dir):
     t = _t(spark, data_dir)
-    return T.unified_listings(t.raw_listing_html, t.raw_listing_json, SITES)
+    return T.unified_listings(t.raw_listing_html, t.raw_listing_json, SITES, materialize=materialize)
 
 
 # ---------------------------------------------------------------- documents & queues
@@ -299,7 +300,7 @@ def eligibility_json(spark, data_dir):
 
 def _all_pending_outcomes(t: Tables) -> DataFrame:
     pending = t.discovered_listings.where(F.col("eligible").isNull()).select("id", *KEY, "url")
-    return J.ingest_outcomes(pending, t.listing_documents, SITES)
+    return materialize(J.ingest_outcomes(pending, t.listing_documents, SITES))
 
 
 def mark_handled(spark, data_dir):
@@ -388,9 +389,10 @@ def lookup_raw(spark, data_dir):
 
 
 def _unprocessed_rows(t: Tables) -> DataFrame:
-    return J.transform_rows(t.raw_listing_html.where(~F.col("processed")), SITES).unionByName(
+    rows = J.transform_rows(t.raw_listing_html.where(~F.col("processed")), SITES).unionByName(
         J.transform_rows(t.raw_listing_json.where(~F.col("processed")), SITES)
     )
+    return materialize(rows)
 
 
 def upsert_listings(spark, data_dir):
@@ -426,7 +428,7 @@ def transform_summary(spark, data_dir):
     for site, raw in ((SITES.html, t.raw_listing_html), (SITES.json, t.raw_listing_json)):
         sel = S.pending_raw(raw, site, None).select(*KEY)
         rows.append(J.transform_rows(raw.join(sel, KEY, "left_semi"), SITES))
-    return J.transform_summary_of(rows[0].unionByName(rows[1]), SITES)
+    return J.transform_summary_of(materialize(rows[0].unionByName(rows[1])), SITES)
 
 
 # ---------------------------------------------------------------- reports
@@ -480,3 +482,23 @@ def approx_price_quantiles(spark, data_dir):
 
 def approx_distinct_vins(spark, data_dir):
     return R.approx_distinct_vins(_t(spark, data_dir).listings)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_feed_discovery(spark, data_dir):
+    from hammerline.streaming.incremental import stream_feed_discovery as run
+
+    return run(spark, data_dir, workspace(spark, data_dir, "stream_feed_discovery"))
+
+
+def stream_listing_documents(spark, data_dir):
+    from hammerline.streaming.incremental import stream_listing_documents as run
+
+    return run(spark, data_dir, workspace(spark, data_dir, "stream_listing_documents"))
+
+
+def incremental_run(spark, data_dir):
+    from hammerline.streaming.incremental import incremental_run as run
+
+    return run(spark, data_dir, workspace(spark, data_dir, "incremental_run"))
