@@ -502,3 +502,27 @@ def incremental_run(spark, data_dir):
     from hammerline.streaming.incremental import incremental_run as run
 
     return run(spark, data_dir, workspace(spark, data_dir, "incremental_run"))
+
+
+# ---------------------------------------------------------------- sinks & models
+
+def table_roundtrip(spark, data_dir):
+    from hammerline.sources.sinks import conform_listings, read_listings, write_listings
+
+    path = workspace(spark, data_dir, "table_roundtrip") + "/listings"
+    write_listings(conform_listings(_t(spark, data_dir).listings, NOW), path)
+    return read_listings(spark, path)
+
+
+def export_listings_jdbc(spark, data_dir):
+    """Export to an embedded in-memory Derby database visible only to this JVM."""
+    from hammerline.sources.sinks import export_listings_jdbc as export
+
+    url = "jdbc:derby:memory:hammerline;create=true"
+    return export(spark, _t(spark, data_dir).listings, url, "LISTINGS_EXPORT", "org.apache.derby.jdbc.EmbeddedDriver")
+
+
+def sale_price_model(spark, data_dir):
+    from hammerline.analytics.price_model import fit_and_score
+
+    return fit_and_score(_t(spark, data_dir).listings)
