@@ -243,8 +243,10 @@ def with_link_id(df: DataFrame, url_col: str, out_col: str, host: str) -> DataFr
             "/",
         ),
     )
+    # a resolved path always starts at the root of the host
+    rooted = F.when(c("_lk_joined").startswith("/"), c("_lk_joined")).otherwise(F.concat(F.lit("/"), c("_lk_joined")))
     final_path = (
-        F.when(c("_lk_resolves") & (c("_lk_path") != ""), F.when(c("_lk_joined") == "", F.lit("/")).otherwise(c("_lk_joined")))
+        F.when(c("_lk_resolves") & (c("_lk_path") != ""), rooted)
         .when(c("_lk_resolves"), F.lit(""))
         .otherwise(c("_lk_path"))
     )
