@@ -326,7 +326,7 @@ def mark_ingested(spark, data_dir):
     verdicts = outcomes.where(F.col("outcome") != "scrape_failed").select(*KEY, "eligible", "reason")
     handled = S.mark_handled(t.discovered_listings, verdicts)
     stored = outcomes.where(F.col("outcome") == "accepted").select(*KEY)
-    return S.mark_ingested(handled, stored, NOW).select(*KEY, "id", "eligible", "eligibility_reason", "ingested_at")
+    return S.mark_ingested(handled, stored, NOW).select("id", *KEY, "eligible", "eligibility_reason", "ingested_at")
 
 
 def ingest_summary(spark, data_dir):
