@@ -65,15 +65,15 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables.
+    """The cluster's shared folder for checkpoints and published tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a folder under the session's warehouse directory, which is also
+    registered as the checkpoint folder so that ``DataFrame.checkpoint`` works.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write state need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_hammerline"
+        spark.sparkContext.setCheckpointDir(f"{path}/checkpoints")
     return path.rstrip("/")

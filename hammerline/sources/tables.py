@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hammerline.config import prepare_session
+from hammerline.config import prepare_session, shared_dir
 from hammerline.schemas import TABLES
 
 
@@ -27,6 +27,7 @@ class Tables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = prepare_session(spark)
         self.base_dir = base_dir
+        shared_dir(self.spark)  # make sure checkpoints have a shared home
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
