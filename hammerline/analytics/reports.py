@@ -203,3 +203,35 @@ def approx_distinct_vins(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.approx_count_distinct(v, rsd).alias("distinct_vins_estimate"),
     )
+
+
+# SQL statements of two reports over the tables as named views, used by the
+# tests to cross-check the DataFrame versions with another engine.
+ELIGIBILITY_REASON_COUNTS_SQL = """
+SELECT source_site, state, reason, listings,
+       CAST(listings AS DOUBLE) / SUM(listings) OVER (PARTITION BY source_site) AS share
+FROM (
+  SELECT source_site,
+         CASE WHEN eligible IS NULL THEN 'pending' WHEN eligible THEN 'accepted' ELSE 'rejected' END AS state,
+         CASE WHEN eligible = false THEN eligibility_reason END AS reason,
+         COUNT(*) AS listings
+  FROM discovered_listings
+  GROUP BY 1, 2, 3
+) t
+"""
+
+DAILY_SALES_VOLUME_SQL = """
+WITH d AS (
+  SELECT source_site, auction_end_date,
+         COUNT(*) FILTER (WHERE sold) AS sold_count,
+         COALESCE(SUM(CAST(sale_price AS BIGINT)) FILTER (WHERE sold), 0) AS sold_value
+  FROM listings
+  GROUP BY 1, 2
+)
+SELECT a.source_site, a.auction_end_date, a.sold_count, a.sold_value,
+       CAST((SELECT SUM(b.sold_count) FROM d b
+             WHERE b.source_site = a.source_site
+               AND b.auction_end_date BETWEEN a.auction_end_date - 6 AND a.auction_end_date) AS BIGINT)
+         AS rolling_7d_sold
+FROM d a
+"""
