@@ -68,11 +68,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and published tables.
 
     ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
-    otherwise a folder under the session's warehouse directory, which is also
-    registered as the checkpoint folder so that ``DataFrame.checkpoint`` works.
+    otherwise, with a local master only, a folder under the session's warehouse
+    directory, which is also registered as the checkpoint folder so that
+    ``DataFrame.checkpoint`` works. On a cluster an unset folder is an error: the
+    warehouse may be on one machine's disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_hammerline"
         spark.sparkContext.setCheckpointDir(f"{path}/checkpoints")

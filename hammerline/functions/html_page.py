@@ -282,4 +282,5 @@ def _page_fields_arrow(html: pa.Array) -> pa.Array:
 
 def page_fields_column(html: Column) -> Column:
     """The page struct of an HTML column (one Arrow-batched Python call per batch)."""
-    return _page_fields_arrow(html)
+    # Marked so that a filter on the result stays above it and does not parse again.
+    return _page_fields_arrow.asNondeterministic()(html)

@@ -18,6 +18,7 @@ from hammerline.functions.text import (
     is_json_number,
     is_json_object,
     is_json_string,
+    parse_one_json,
     json_str,
     signed_digits,
     strip,
@@ -77,7 +78,7 @@ def _is_product(x: Column) -> Column:
 
 def product(page: Column) -> Column:
     """First Product object (variant) among the page's JSON-LD blocks, else NULL."""
-    blocks = F.transform(page.getField("json_ld"), lambda b: F.try_parse_json(b))
+    blocks = F.transform(page.getField("json_ld"), parse_one_json)
     expanded = F.transform(
         blocks,
         lambda v: F.when(is_json_object(v), F.array(v))

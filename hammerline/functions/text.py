@@ -40,6 +40,18 @@ def is_json_string(v: Column) -> Column:
     return F.coalesce(F.startswith(F.to_json(v), F.lit('"')), F.lit(False))
 
 
+def parse_one_json(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value, else NULL.
+
+    The parser stops after the first value. Text after it breaks the text once
+    wrapped as an array or as an object's value, or makes a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    valued = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = valued.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def is_json_object(v: Column) -> Column:
     return F.coalesce(F.startswith(F.to_json(v), F.lit("{")), F.lit(False))
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from hammerline.config import shared_dir
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the cluster's shared checkpoint folder.
@@ -9,6 +11,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a result with large rule expressions is filtered or reused:
     the rules run once, the optimizer does not inline them into every
     downstream filter, and a lost executor recomputes nothing upstream.
-    Requires ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
+    The folder is the one :func:`hammerline.config.shared_dir` names.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

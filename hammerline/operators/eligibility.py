@@ -15,6 +15,7 @@ from hammerline.functions.text import (
     is_json_object,
     is_json_string,
     json_str,
+    parse_one_json,
     signed_digits,
     whole_number,
 )
@@ -107,7 +108,7 @@ def json_reason(doc: Column) -> Column:
 
 def screen_json(docs: DataFrame, doc_col: str = "document") -> DataFrame:
     """Judge JSON documents; keeps the input columns."""
-    d = docs.withColumn("_doc", F.try_parse_json(F.col(doc_col)))
+    d = docs.withColumn("_doc", parse_one_json(F.col(doc_col)))
     d = d.withColumn("_reason", json_reason(F.col("_doc")))
     return d.select(*docs.columns, *_verdict(F.col("_reason")))
 

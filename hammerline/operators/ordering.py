@@ -7,19 +7,22 @@ from typing import Optional, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hammerline.lineage import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
-def consecutive_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def consecutive_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", kind: str = "int") -> DataFrame:
     """Add a 1-based consecutive rank in ``order`` without a single-task sort.
 
     The rows are range-partitioned and sorted; within a partition the row
     number comes from ``monotonically_increasing_id`` (its low bits count rows
     in partition order), and each partition's offset is a prefix sum over one
     row per partition. Only that per-partition table passes through a global
-    window, and it is bounded by the number of partitions.
+    window, and it is bounded by the number of partitions. Rows and counts are
+    read from one stored result: two sorts could split the rows differently.
     """
-    s = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    s = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     s = s.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     )
@@ -28,7 +31,7 @@ def consecutive_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "ra
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     out = s.join(F.broadcast(offsets), "_pid")
     return out.select(
-        *df.columns, (F.col("_off") + F.col("_local") + 1).cast("int").alias(rank_col)
+        *df.columns, (F.col("_off") + F.col("_local") + 1).cast(kind).alias(rank_col)
     )
 
 
@@ -51,11 +54,10 @@ def top_rows(
 
 
 def fresh_ids(df: DataFrame, order: Sequence[Column], base_id: int, id_col: str = "id") -> DataFrame:
-    """Distinct new ids above ``base_id`` that rise with ``order`` (gaps allowed).
+    """New ids from ``base_id + 1`` that rise with ``order``, without gaps.
 
-    The ids come from a range-partitioned sort and ``monotonically_increasing_id``,
-    which is distinct and increasing in sort order across partitions, so no
-    task ever holds all new rows.
+    They depend on the data alone, not on how it is partitioned, so a job that is
+    run again gives the same ids.
     """
-    s = df.orderBy(*order)
-    return s.withColumn(id_col, (F.lit(int(base_id)) + 1 + F.monotonically_increasing_id()).cast("long"))
+    ranked = consecutive_rank(df, order, id_col, "long")
+    return ranked.withColumn(id_col, F.col(id_col) + F.lit(int(base_id)))

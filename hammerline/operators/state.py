@@ -50,20 +50,28 @@ def _key(name: str) -> Column:
 
 # ---------------------------------------------------------------- queues
 
-def pending_discovered(discovered: DataFrame, source_site: str, limit: Optional[int] = None) -> DataFrame:
-    """One site's listings awaiting screening, oldest first, with a rank."""
-    q = discovered.where((F.col("source_site") == source_site) & F.col("eligible").isNull()).select(
+def queued_discovered(discovered: DataFrame, source_site: str) -> DataFrame:
+    """One site's listings awaiting screening, in no order."""
+    return discovered.where((F.col("source_site") == source_site) & F.col("eligible").isNull()).select(
         "id", "source_site", "source_listing_id", "url", "discovered_at"
     )
-    return top_rows(q, [F.col("discovered_at"), F.col("id")], limit)
 
 
-def pending_raw(raw: DataFrame, source_site: str, limit: Optional[int] = None) -> DataFrame:
-    """One site's stored documents awaiting transform, oldest first, with a rank."""
-    q = raw.where((F.col("source_site") == source_site) & ~F.col("processed")).select(
+def queued_raw(raw: DataFrame, source_site: str) -> DataFrame:
+    """One site's stored documents awaiting transform, in no order."""
+    return raw.where((F.col("source_site") == source_site) & ~F.col("processed")).select(
         "id", "source_site", "source_listing_id", "created_at"
     )
-    return top_rows(q, [F.col("created_at"), F.col("id")], limit)
+
+
+def pending_discovered(discovered: DataFrame, source_site: str, limit: Optional[int] = None) -> DataFrame:
+    """One site's listings awaiting screening, oldest first, with a rank."""
+    return top_rows(queued_discovered(discovered, source_site), [F.col("discovered_at"), F.col("id")], limit)
+
+
+def pending_raw(raw: DataFrame, source_site: str, limit: Optional[int] = None) -> DataFrame:
+    """One site's stored documents awaiting transform, oldest first, with a rank."""
+    return top_rows(queued_raw(raw, source_site), [F.col("created_at"), F.col("id")], limit)
 
 
 def raw_table_for(source_site: str, raw_html: DataFrame, raw_json: DataFrame, sites: Sites = DEFAULT_SITES):
@@ -160,7 +168,9 @@ def upsert_raw(
     if base_id is None:
         base_id = max_id(raw)
     order = [F.col("order").asc_nulls_last(), F.col("source_site"), F.col("source_listing_id")]
-    b = fresh_ids(batch, order, base_id, "new_id")
+    # Ids come from the keys alone, so no document is sorted or stored for them.
+    ids = fresh_ids(batch.select(*KEY, "order"), order, base_id, "new_id")
+    b = batch.join(ids.select(*KEY, "new_id"), KEY)
     state = raw.select(*KEY, "id", "url", F.col(payload_col).alias("payload"), "created_at", "processed")
     j = _key_join(state, b, "full_outer")
     in_s = F.col("s.id").isNotNull()
@@ -203,7 +213,9 @@ def upsert_listings(listings: DataFrame, batch: DataFrame, now, base_id: Optiona
     """
     if base_id is None:
         base_id = max_id(listings)
-    b = fresh_ids(batch, [F.col("raw_created_at"), F.col("raw_id")], base_id, "new_id")
+    order = [F.col("raw_created_at"), F.col("raw_id")]
+    ids = fresh_ids(batch.select(*KEY, "raw_created_at", "raw_id"), order, base_id, "new_id")
+    b = batch.join(ids.select(*KEY, "new_id"), KEY)
     j = _key_join(listings, b, "full_outer")
     in_s = F.col("s.id").isNotNull()
     in_b = F.col("b.new_id").isNotNull()

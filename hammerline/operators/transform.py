@@ -16,7 +16,7 @@ from hammerline.functions import json_rules as J
 from hammerline.functions import page_rules as P
 from hammerline.functions.html_page import page_fields_column
 from hammerline.functions.models import MODEL_RULES, model_family
-from hammerline.functions.text import is_json_object
+from hammerline.functions.text import is_json_object, parse_one_json
 from hammerline.schemas import KEY
 
 TRANSFORM_COLUMNS = [
@@ -137,7 +137,7 @@ def transform_html(raw_html: DataFrame, sites: Sites = DEFAULT_SITES, zone: str
 def parse_documents(df: DataFrame, json_col: str = "raw_json") -> DataFrame:
     """Add ``doc`` (the parsed variant) and ``doc_error`` for unreadable bodies."""
     others = [c for c in df.columns if c != json_col]
-    d = df.select(*others, F.try_parse_json(F.col(json_col)).alias("doc"))
+    d = df.select(*others, parse_one_json(F.col(json_col)).alias("doc"))
     return d.withColumn(
         "doc_error",
         F.when(F.col("doc").isNull(), F.lit("invalid json")).when(
@@ -258,11 +258,11 @@ def conform_listing(df: DataFrame, extra=()) -> DataFrame:
     return df.select(
         *KEY,
         "url", "make", "model_raw", "model_normalized",
-        F.col("year").cast("int").alias("year"),
-        F.col("mileage").cast("int").alias("mileage"),
+        F.col("year").try_cast("int").alias("year"),
+        F.col("mileage").try_cast("int").alias("mileage"),
         F.coalesce(F.col("tmu"), F.lit(False)).alias("tmu"),
         "vin",
-        F.col("sale_price").cast("int").alias("sale_price"),
+        F.col("sale_price").try_cast("int").alias("sale_price"),
         "sold", "auction_end_date", "transmission", "listing_details_raw",
         *extra,
     )
@@ -278,7 +278,7 @@ def unified_listings(
     being inlined into the filter conditions.
     """
     both = transform_html(raw_html, sites).unionByName(
-        transform_json(raw_json, sites).withColumn("year", F.col("year").cast("int"))
+        transform_json(raw_json, sites)
     )
     if materialize is not None:
         both = materialize(both)

@@ -146,7 +146,9 @@ def ingest_plan(
 ) -> IngestResult:
     """Screen one site's queued listings and store accepted documents."""
     payload_col = payload_col or ("raw_html" if source_site == sites.html else "raw_json")
-    selected = S.pending_discovered(discovered, source_site, batch_size)
+    selected = S.queued_discovered(discovered, source_site)
+    if batch_size is not None:
+        selected = S.pending_discovered(discovered, source_site, batch_size)
     outcomes = materialize(ingest_outcomes(selected, docs, sites))
     return ingest_from_outcomes(outcomes, discovered, docs, raw, now, sites, payload_col)
 
@@ -186,7 +188,6 @@ def transform_rows(raw: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
         t = T.transform_html_fields(raw.select("id", *KEY, "url", "raw_html", "created_at", "processed"), sites)
     else:
         t = T.transform_json_fields(raw.select("id", *KEY, "url", "raw_json", "created_at", "processed"), sites)
-        t = t.withColumn("year", F.col("year").cast("int"))
     t = t.select(*T.TRANSFORM_COLUMNS, "id", "created_at", "processed")
     v = T.with_violations(t)
     outcome = (
@@ -241,7 +242,10 @@ def transform_plan(
     sites: Sites = DEFAULT_SITES,
 ) -> TransformResult:
     """Normalise one site's queued documents, load valid rows, flag them processed."""
-    selected = S.pending_raw(raw, source_site, batch_size).select(*KEY)
+    selected = S.queued_raw(raw, source_site)
+    if batch_size is not None:
+        selected = S.pending_raw(raw, source_site, batch_size)
+    selected = selected.select(*KEY)
     rows = materialize(transform_rows(raw.join(selected, KEY, "left_semi"), sites))
     return transform_from_rows(rows, raw, listings, now, sites)
 

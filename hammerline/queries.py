@@ -4,13 +4,13 @@ Parameters that the jobs take (the clock, the run to apply, batch sizes) are
 fixed here to reproducible defaults: ``NOW`` is one instant after all landed
 data, the discovery run is each site's most recent run, and batch sizes are
 unlimited. Jobs that publish state write under the session's shared folder
-(``spark.checkpoint.dir``), in a folder named for the query and data folder.
+(``spark.checkpoint.dir``), in a new folder for each run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +41,9 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(prepare_session(spark), data_dir)
 
 
-def workspace(spark: SparkSession, data_dir: str, job: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/hammerline/{job}-{tag}"
+def workspace(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job. To resume a run, give the job its folder again."""
+    return f"{shared_dir(spark)}/hammerline/{job}-{uuid.uuid4().hex}"
 
 
 def latest_run(feed_pages: DataFrame, site: str) -> int:
@@ -105,13 +105,13 @@ def discovery_summary(spark, data_dir):
 def discover_html(spark, data_dir):
     t = _t(spark, data_dir)
     run = latest_run(t.feed_pages, SITES.html)
-    return RUNS.discover_job(spark, data_dir, workspace(spark, data_dir, "discover_html"), SITES.html, run, NOW)
+    return RUNS.discover_job(spark, data_dir, workspace(spark, "discover_html"), SITES.html, run, NOW)
 
 
 def discover_json(spark, data_dir):
     t = _t(spark, data_dir)
     run = latest_run(t.feed_pages, SITES.json)
-    return RUNS.discover_job(spark, data_dir, workspace(spark, data_dir, "discover_json"), SITES.json, run, NOW)
+    return RUNS.discover_job(spark, data_dir, workspace(spark, "discover_json"), SITES.json, run, NOW)
 
 
 def assign_ids(spark, data_dir):
@@ -120,7 +120,7 @@ def assign_ids(spark, data_dir):
 
 
 def backfill_discovery(spark, data_dir):
-    return RUNS.backfill_discovery(spark, data_dir, workspace(spark, data_dir, "backfill_discovery"))
+    return RUNS.backfill_discovery(spark, data_dir, workspace(spark, "backfill_discovery"))
 
 
 # ---------------------------------------------------------------- page fields
@@ -257,7 +257,7 @@ def transform_json(spark, data_dir):
 
 def _transformed(t: Tables) -> DataFrame:
     return T.transform_html(t.raw_listing_html, SITES).unionByName(
-        T.transform_json(t.raw_listing_json, SITES).withColumn("year", F.col("year").cast("int"))
+        T.transform_json(t.raw_listing_json, SITES)
     )
 
 
@@ -339,48 +339,48 @@ def ingest_summary(spark, data_dir):
 
 
 def ingest_discovered_html(spark, data_dir):
-    return RUNS.ingest_job(spark, data_dir, workspace(spark, data_dir, "ingest_discovered_html"), SITES.html, NOW)
+    return RUNS.ingest_job(spark, data_dir, workspace(spark, "ingest_discovered_html"), SITES.html, NOW)
 
 
 def ingest_discovered_json(spark, data_dir):
-    return RUNS.ingest_job(spark, data_dir, workspace(spark, data_dir, "ingest_discovered_json"), SITES.json, NOW)
+    return RUNS.ingest_job(spark, data_dir, workspace(spark, "ingest_discovered_json"), SITES.json, NOW)
 
 
 def transform_discovered_html(spark, data_dir):
-    return RUNS.transform_job(spark, data_dir, workspace(spark, data_dir, "transform_discovered_html"), SITES.html, NOW)
+    return RUNS.transform_job(spark, data_dir, workspace(spark, "transform_discovered_html"), SITES.html, NOW)
 
 
 def transform_discovered_json(spark, data_dir):
-    return RUNS.transform_job(spark, data_dir, workspace(spark, data_dir, "transform_discovered_json"), SITES.json, NOW)
+    return RUNS.transform_job(spark, data_dir, workspace(spark, "transform_discovered_json"), SITES.json, NOW)
 
 
 def ingest_listing_keys(spark, data_dir):
-    return K.ingest_listing_keys(spark, data_dir, workspace(spark, data_dir, "ingest_listing_keys"), NOW)
+    return K.ingest_listing_keys(spark, data_dir, workspace(spark, "ingest_listing_keys"), NOW)
 
 
 def transform_listing_keys(spark, data_dir):
-    return K.transform_listing_keys(spark, data_dir, workspace(spark, data_dir, "transform_listing_keys"), NOW)
+    return K.transform_listing_keys(spark, data_dir, workspace(spark, "transform_listing_keys"), NOW)
 
 
 def run_listing_keys(spark, data_dir):
-    return K.run_listing_keys(spark, data_dir, workspace(spark, data_dir, "run_listing_keys"), NOW)
+    return K.run_listing_keys(spark, data_dir, workspace(spark, "run_listing_keys"), NOW)
 
 
 def daily_run(spark, data_dir):
     t = _t(spark, data_dir)
     day = latest_scrape_date(t.feed_pages)
-    return RUNS.daily_run(spark, data_dir, workspace(spark, data_dir, f"daily_run-{day}"), day, NOW)
+    return RUNS.daily_run(spark, data_dir, workspace(spark, f"daily_run-{day}"), day, NOW)
 
 
 def resume_interrupted_run(spark, data_dir):
     """The daily run, resumed from whatever stages an earlier attempt published."""
     t = _t(spark, data_dir)
     day = latest_scrape_date(t.feed_pages)
-    return RUNS.daily_run(spark, data_dir, workspace(spark, data_dir, f"resumable_run-{day}"), day, NOW)
+    return RUNS.daily_run(spark, data_dir, workspace(spark, f"resumable_run-{day}"), day, NOW)
 
 
 def rebuild_listings_from_raw(spark, data_dir):
-    return K.rebuild_listings_from_raw(spark, data_dir, workspace(spark, data_dir, "rebuild_listings_from_raw"), NOW)
+    return K.rebuild_listings_from_raw(spark, data_dir, workspace(spark, "rebuild_listings_from_raw"), NOW)
 
 
 def lookup_raw(spark, data_dir):
@@ -489,19 +489,19 @@ def approx_distinct_vins(spark, data_dir):
 def stream_feed_discovery(spark, data_dir):
     from hammerline.streaming.incremental import stream_feed_discovery as run
 
-    return run(spark, data_dir, workspace(spark, data_dir, "stream_feed_discovery"))
+    return run(spark, data_dir, workspace(spark, "stream_feed_discovery"))
 
 
 def stream_listing_documents(spark, data_dir):
     from hammerline.streaming.incremental import stream_listing_documents as run
 
-    return run(spark, data_dir, workspace(spark, data_dir, "stream_listing_documents"))
+    return run(spark, data_dir, workspace(spark, "stream_listing_documents"))
 
 
 def incremental_run(spark, data_dir):
     from hammerline.streaming.incremental import incremental_run as run
 
-    return run(spark, data_dir, workspace(spark, data_dir, "incremental_run"))
+    return run(spark, data_dir, workspace(spark, "incremental_run"))
 
 
 # ---------------------------------------------------------------- sinks & models
@@ -509,7 +509,7 @@ def incremental_run(spark, data_dir):
 def table_roundtrip(spark, data_dir):
     from hammerline.sources.sinks import conform_listings, read_listings, write_listings
 
-    path = workspace(spark, data_dir, "table_roundtrip") + "/listings"
+    path = workspace(spark, "table_roundtrip") + "/listings"
     write_listings(conform_listings(_t(spark, data_dir).listings, NOW), path)
     return read_listings(spark, path)
 

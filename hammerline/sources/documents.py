@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hammerline.config import DEFAULT_SITES, Sites
+from hammerline.functions.text import is_json_object, parse_one_json
 from hammerline.schemas import KEY
 
 
@@ -18,14 +19,13 @@ def with_fetch_outcome(docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFra
     status = F.col("status")
     body = F.col("body")
     is_json_site = F.col("source_site") == F.lit(sites.json)
-    parsed = F.try_parse_json(body)
-    trimmed_obj = body.rlike(r"^[ \t\n\r]*\{") & body.rlike(r"\}[ \t\n\r]*$")
+    parsed = parse_one_json(body)
     error = (
         F.when(status.isNull(), F.lit("timeout"))
         .when(~status.between(200, 299), F.concat(F.lit("http "), status.cast("string")))
         .when(body.isNull(), F.lit("empty body"))
         .when(is_json_site & parsed.isNull(), F.lit("invalid json"))
-        .when(is_json_site & ~trimmed_obj, F.lit("not an object"))
+        .when(is_json_site & ~is_json_object(parsed), F.lit("not an object"))
     )
     return docs.withColumn("fetch_error", error).withColumn("usable", F.col("fetch_error").isNull())
 

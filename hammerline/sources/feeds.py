@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hammerline.config import DEFAULT_SITES, Sites
-from hammerline.functions.text import is_json_array, is_json_null
+from hammerline.functions.text import is_json_array, is_json_null, parse_one_json
 
 PAGE_KEY = ["source_site", "run_id", "page"]
 
@@ -35,7 +35,7 @@ def feed_item_variants(
     and 'error' for an unreadable page (one row each, null pos).
     """
     pages = latest_pages(feed_pages.where(F.col("source_site") == source_site))
-    doc = F.try_parse_json("body")
+    doc = parse_one_json(F.col("body"))
     is_object = F.coalesce(F.col("body").rlike(r"^[ \t\n\r]*\{"), F.lit(False)) & doc.isNotNull()
     lst = F.try_variant_get(doc, f"$.{list_key}", "variant")  # SQL NULL when absent
     elems = F.try_variant_get(lst, "$", "array<variant>")
