@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hammerline.lineage import materialize
 
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Nodes that have a link and the smallest node they reach: ``node, component``.
@@ -17,21 +19,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds grow with the logarithm of the longest path.
     """
     a, b = links.columns
-    star = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct()
-    star, before = materialize(star), None
+    star = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+    star, before = materialize(star.distinct()), None
+    # The links only get fewer; a few tasks for few links save most of the shuffles' files.
+    tasks = 4 + star.count() // LINKS_PER_TASK
+    star = star.coalesce(tasks)
     while (now := star.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component") / 2**32)).first()) != before:
         before = now
         both = star.unionByName(star.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = both.groupBy(F.col("node").alias("at")).agg(F.min("component").alias("least"))
-        larger = (
-            both.join(least, F.col("node") == F.col("at"))
-            .where("component > node")
-            .select(F.col("component").alias("node"), F.least("node", "least").alias("component"))
-            .distinct()
-        )
-        larger = materialize(larger)
+        larger = both.join(least, F.col("node") == F.col("at")).where("component > node")
+        larger = materialize(larger.select(F.col("component").alias("node"), F.least("node", "least").alias("component")).coalesce(tasks))
         least = larger.groupBy(F.col("node").alias("at")).agg(F.min("component").alias("least"))
         smaller = larger.join(least, F.col("node") == F.col("at")).where("component != least")
         smaller = smaller.select(F.col("component").alias("node"), F.col("least").alias("component"))
-        star = materialize(smaller.unionByName(least.select(F.col("at").alias("node"), F.col("least").alias("component"))).distinct())
+        least = least.select(F.col("at").alias("node"), F.col("least").alias("component"))
+        star = materialize(smaller.unionByName(least).coalesce(tasks).distinct().coalesce(tasks))
     return star
