@@ -101,6 +101,23 @@ def protected_values(text: Column) -> Column:
     ).otherwise(F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>"))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of all spans, so that no term near a value is part of one."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    step = lambda done, one: F.struct(
+        F.greatest(done["at"], one["end"]).alias("at"),
+        F.concat(
+            done["out"],
+            F.array(
+                F.substring(text, done["at"] + 1, F.greatest(one["start"] - done["at"], F.lit(0))),
+                F.repeat(F.lit(" "), one["end"] - F.greatest(one["start"], done["at"])),
+            ),
+        ).alias("out"),
+    )
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.aggregate(ordered, start, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, rule: Disclosure) -> DataFrame:
     """Spans of terms that reveal a value near them: ``doc, start, end, value, share``.
 
@@ -146,17 +163,16 @@ def personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), doc_id: str
         def side(one: Column, begin: Column, end: Column) -> Column:
             window = F.substring(text, begin + 1, end - begin)
             moved = lambda m: F.struct((m["start"] + begin).alias("start"), (m["end"] + begin).alias("end"), m["value"].alias("value"))
-            inside = lambda m: ~F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
             # A term that the window's edge may have cut is left out.
             whole = lambda m: ((m["start"] > begin) | (begin == 0) | (begin == one["end"])) & ((m["end"] < end) | (end == one["start"]) | (end >= F.length(text)))
-            terms = F.filter(F.transform(matches(window, TERM), moved), lambda m: inside(m) & whole(m))
+            terms = F.filter(F.transform(matches(window, TERM), moved), whole)
             return F.transform(terms, lambda m: F.struct(one["value"].alias("value"), m.alias("term")))
 
         before = lambda one: side(one, F.greatest(one["start"] - rule.near, F.lit(0)), one["start"])
         after = lambda one: side(one, one["end"], F.least(one["end"] + rule.near, F.length(text)))
         return F.flatten(F.transform(spans, lambda one: F.concat(before(one), after(one))))
 
-    found = let(F.col("text"), lambda t: let(protected_values(t), lambda s: F.when(F.size(s) > 0, F.struct(s.alias("spans"), near(t, s).alias("near")))))
+    found = let(F.col("text"), lambda t: let(protected_values(t), lambda s: F.when(F.size(s) > 0, F.struct(s.alias("spans"), let(_blanked(t, s), lambda b: near(b, s)).alias("near")))))
     found = materialize(rows.select("doc", found.alias("f")).where("f IS NOT NULL").select("doc", "f.*").dropDuplicates(["doc"]))
     terms = revealing_terms(rows, found, rule).select(
         "doc", F.struct("start", F.lit(4).alias("kind"), "end", F.col("share").cast("double").alias("share")).alias("span")
@@ -191,6 +207,6 @@ def hidden(text: Column, spans: Column, rule: Disclosure = Disclosure()) -> Colu
 def without_personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, with personal data and revealing terms hidden."""
     found = personal_data(docs, rule, doc_id, text).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-    same = docs[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_key"))
-    clean = F.when(F.col("_spans").isNull(), docs[text]).otherwise(hidden(docs[text], F.col("_spans"), rule))
+    same = docs[doc_id].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text]) == found["_key"])
+    clean = F.when(found["_spans"].isNull(), docs[text]).otherwise(hidden(docs[text], found["_spans"], rule))
     return docs.join(found, same, "left").select(*(clean.alias(c) if c == text else docs[c] for c in docs.columns))

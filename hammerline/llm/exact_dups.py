@@ -185,5 +185,5 @@ def without_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str
     """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
     found = exact_duplicates(docs, doc_id, text).where(~F.col("kept"))
     dropped = found.select(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_digest")).distinct()
-    same = docs[doc_id].eqNullSafe(F.col("_id")) & (text_digest(docs[text]) == F.col("_digest"))
+    same = docs[doc_id].eqNullSafe(dropped["_id"]) & (text_digest(docs[text]) == dropped["_digest"])
     return docs.join(dropped, same, "left_anti")

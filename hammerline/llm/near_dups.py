@@ -198,4 +198,4 @@ def without_near_duplicates(
     """The rows of ``docs``, with all their columns, that :func:`near_duplicates` keeps."""
     dropped = near_duplicates(docs, shingle_words, percent, doc_id, text).where(~F.col("kept"))
     dropped = dropped.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, docs[doc_id] == F.col("_id"), "left_anti")
+    return docs.join(dropped, docs[doc_id] == dropped["_id"], "left_anti")

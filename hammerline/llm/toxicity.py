@@ -139,7 +139,8 @@ def severity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     known = known.groupBy("_id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_PER_CLASS) for k in (0, 1)]
     # At most twice SAMPLE_PER_CLASS rows of two numbers.
-    sample = docs.join(F.broadcast(chosen[0].unionAll(chosen[1])), docs[doc_id] == F.col("_id"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    sample = texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), F.col("doc_id") == F.col("_id"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +151,7 @@ def severity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays([batch.column(0)[done : done + n], *lists], ["toxic", "number", "value"])
                 done += n
 
-    got = sample.select("toxic", docs[text]).mapInArrow(extract, "toxic int, number array<int>, value array<float>").toArrow()
+    got = sample.select("toxic", "text").mapInArrow(extract, "toxic int, number array<int>, value array<float>").toArrow()
     label = got.column("toxic").to_numpy() == 1
     if label.all() or not label.any():
         return None
