@@ -82,7 +82,7 @@ def _scores(weights: np.ndarray, number: np.ndarray, values: np.ndarray, ends: n
     return total[ends[1:]] - total[ends[:-1]]
 
 
-def fit(number: np.ndarray, values: np.ndarray, ends: np.ndarray, grades: np.ndarray, rounds: int = 120) -> SeverityModel:
+def fit(number: np.ndarray, values: np.ndarray, ends: np.ndarray, grades: np.ndarray, rounds: int = 500) -> SeverityModel:
     """Maximum likelihood by accelerated gradient steps with a ridge penalty.
 
     Each feature is first scaled by how much more often graded documents have it than
@@ -162,7 +162,7 @@ def severity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
 
 def toxic_severity(
-    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", reject_from: float = 0.35
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", reject_from: float = 0.5
 ) -> DataFrame:
     """Grade every document: ``doc_id, p_toxic, p_severe, severity, kept``.
 
@@ -179,7 +179,7 @@ def toxic_severity(
 
 
 def without_toxic(
-    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", reject_from: float = 0.35
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", reject_from: float = 0.5
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`toxic_severity` keeps."""
     grade = _severity(severity_model(docs, labels, doc_id, text, toxic))(docs[text].cast("string"))
