@@ -19,30 +19,41 @@ from hammerline.functions.text import fold
 from hammerline.schemas import KEY
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
+NO_FAMILY = "(none)"
 
 
 def model_inputs(listings: DataFrame) -> DataFrame:
-    d = listings.where(F.col("sale_price").isNotNull() & (F.col("sale_price") > 0))
-    return d.select(
+    return listings.select(
         *KEY,
         "sale_price",
+        F.coalesce(F.col("sold") & (F.col("sale_price") > 0), F.lit(False)).alias("has_price"),
         F.coalesce(fold(F.col("make")), F.lit("")).alias("make_f"),
-        F.coalesce(model_family(F.col("make"), F.col("model_raw")), F.lit("(none)")).alias("family"),
+        F.coalesce(model_family(F.col("make"), F.col("model_raw")), F.lit(NO_FAMILY)).alias("family"),
         F.col("year").cast("double").alias("year_f"),
         F.coalesce(F.col("mileage"), F.lit(-1)).cast("double").alias("mileage_f"),
         F.col("mileage").isNull().cast("double").alias("mileage_missing"),
         (F.col("transmission") == "manual").cast("double").alias("manual"),
-        F.log1p(F.col("sale_price").cast("double")).alias("label"),
-        (F.abs(F.xxhash64(*KEY)) % HOLDOUT_BUCKETS == 0).alias("held_out"),
+        F.log1p(F.coalesce("sale_price", F.lit(0)).cast("double")).alias("label"),
+        (F.pmod(F.xxhash64(*KEY), F.lit(HOLDOUT_BUCKETS)) == 0).alias("held_out"),
     ).fillna({"year_f": 0.0, "manual": 0.0})
 
 
 def fit_and_score(listings: DataFrame) -> DataFrame:
     """Fit on the training split; return a prediction for every listing.
 
-    Columns: key, sale_price, predicted_price, held_out.
+    Only sold listings teach the model: the price of an unsold one is its highest bid.
+    Columns: key, sale_price, predicted_price, held_out. Predictions are null when
+    there is nothing to learn from.
     """
-    data = model_inputs(listings)
+    scored = _scored(model_inputs(listings))
+    return scored.select(*KEY, "sale_price", F.round("estimate").cast("bigint").alias("predicted_price"), "held_out")
+
+
+def _scored(data: DataFrame) -> DataFrame:
+    """``data`` with the model's ``estimate`` of each price."""
+    training = data.where(F.col("has_price") & ~F.col("held_out"))
+    if training.isEmpty():
+        return data.withColumn("estimate", F.lit(None).cast("double"))
     stages = [
         StringIndexer(inputCols=["make_f", "family"], outputCols=["make_i", "family_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["make_i", "family_i"], outputCols=["make_v", "family_v"], handleInvalid="keep"),
@@ -50,21 +61,25 @@ def fit_and_score(listings: DataFrame) -> DataFrame:
             inputCols=["make_v", "family_v", "year_f", "mileage_f", "mileage_missing", "manual"],
             outputCol="features",
         ),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=7),
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, minInstancesPerNode=20, subsamplingRate=0.7, seed=7),
     ]
-    model = Pipeline(stages=stages).fit(data.where(~F.col("held_out")))
-    scored = model.transform(data)
-    return scored.select(
-        *KEY,
-        "sale_price",
-        F.round(F.expm1(F.col("prediction"))).cast("bigint").alias("predicted_price"),
-        "held_out",
-    )
+    model = Pipeline(stages=stages).fit(training)
+    return model.transform(data).withColumn("estimate", F.expm1("prediction"))
+
 
+def accuracy_by_family(listings: DataFrame) -> DataFrame:
+    """Median relative error of held-out sale prices per model family.
 
-def held_out_error(scored: DataFrame) -> DataFrame:
-    """Median absolute percentage error on the held-out rows (and their count)."""
-    ape = F.abs(F.col("predicted_price") - F.col("sale_price")) / F.col("sale_price")
-    return scored.where(F.col("held_out")).agg(
-        F.count(F.lit(1)).alias("rows"), F.percentile_approx(ape, 0.5).alias("median_ape")
+    ``baseline_error`` is the error of always answering the median training price;
+    a model worth using stays below it. Both are null for families without held-out sales.
+    """
+    sales = _scored(model_inputs(listings).where("has_price"))
+    typical = sales.where(~F.col("held_out")).agg(F.median("sale_price")).first()[0]
+    error = lambda estimate: F.median(F.when(F.col("held_out"), F.abs(estimate - F.col("sale_price")) / F.col("sale_price")))
+    return sales.groupBy(F.when(F.col("family") == NO_FAMILY, "other").otherwise(F.col("family")).alias("model_family")).agg(
+        F.count(F.lit(1)).alias("sold_listings"),
+        F.count_if(~F.col("held_out")).alias("trained_on"),
+        F.count_if("held_out").alias("held_out"),
+        error(F.col("estimate")).alias("median_error"),
+        error(F.lit(typical).cast("double")).alias("baseline_error"),
     )

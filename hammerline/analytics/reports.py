@@ -98,6 +98,30 @@ def most_fetched_listings(docs: DataFrame, top: int = 10, sites: Sites = DEFAULT
     return ranked.select("source_site", "rank", "source_listing_id", "fetches", "usable_fetches", "last_fetched_at")
 
 
+def stuck_crawler_keys(docs: DataFrame, discovered: DataFrame, grace_days: int = 30, weeks: int = 3) -> DataFrame:
+    """Weekly fetch counts of listings still fetched long after their auction ended.
+
+    Fetches count when made more than ``grace_days`` after the end date, or after the
+    first fetch where no end is known; a listing is stuck when they fall in ``weeks`` or
+    more different weeks. Fetches are counted per key and day before any other step, so a
+    key fetched millions of times is a row a day.
+    """
+    days = docs.where(F.col("fetched_at").isNotNull()).groupBy(*KEY, F.to_date("fetched_at").alias("day"))
+    days = days.agg(F.count(F.lit(1)).alias("fetches"))
+    ends = discovered.groupBy(*KEY).agg(F.max("auction_end_date").alias("end"))
+    of_key = Window.partitionBy(*KEY)
+    late = (
+        days.join(ends, KEY, "left")
+        .withColumn("counted_from", F.coalesce("end", F.min("day").over(of_key)))
+        .where(F.datediff("day", "counted_from") > grace_days)
+    )
+    per_week = late.groupBy(*KEY, F.trunc("day", "week").alias("week_start"), "counted_from").agg(
+        F.sum("fetches").alias("fetches")
+    )
+    stuck = per_week.withColumn("_weeks", F.count(F.lit(1)).over(of_key)).where(F.col("_weeks") >= weeks)
+    return stuck.select(*KEY, "week_start", "counted_from", "fetches")
+
+
 def _as_text(name: str):
     c = F.col(name)
     if name in ("tmu", "sold"):
@@ -205,7 +229,7 @@ def approx_distinct_vins(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# SQL statements of two reports over the tables as named views, used by the
+# SQL statements of three reports over the tables as named views, used by the
 # tests to cross-check the DataFrame versions with another engine.
 ELIGIBILITY_REASON_COUNTS_SQL = """
 SELECT source_site, state, reason, listings,
@@ -235,3 +259,21 @@ SELECT a.source_site, a.auction_end_date, a.sold_count, a.sold_value,
          AS rolling_7d_sold
 FROM d a
 """
+
+STUCK_CRAWLER_KEYS_SQL = """
+WITH f AS (
+  SELECT source_site, source_listing_id, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM listing_documents
+), ends AS (
+  SELECT f.source_site, f.source_listing_id, COALESCE(MAX(d.auction_end_date), MIN(f.day)) AS counted_from
+  FROM f LEFT JOIN discovered_listings d USING (source_site, source_listing_id)
+  GROUP BY 1, 2
+), late AS (
+  SELECT source_site, source_listing_id, CAST(DATE_TRUNC('week', day) AS DATE) AS week_start, counted_from, COUNT(*) AS fetches
+  FROM f JOIN ends USING (source_site, source_listing_id)
+  WHERE day - counted_from > 30
+  GROUP BY 1, 2, 3, 4
+)
+SELECT * FROM late
+QUALIFY COUNT(*) OVER (PARTITION BY source_site, source_listing_id) >= 3
+"""

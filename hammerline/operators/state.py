@@ -187,13 +187,13 @@ def upsert_raw(
     )
 
 
-def mark_processed(raw: DataFrame, loaded_keys: DataFrame) -> DataFrame:
-    """Flag stored documents processed for loaded keys only."""
-    k = loaded_keys.select(*KEY).distinct().withColumn("_loaded", F.lit(True))
+def mark_processed(raw: DataFrame, keys: DataFrame, processed: bool = True) -> DataFrame:
+    """Flag the stored documents of ``keys``, and no others, as processed or not."""
+    k = keys.select(*KEY).distinct().withColumn("_named", F.lit(True))
     j = raw.join(k, KEY, "left")
     return j.select(
         *[
-            F.when(F.col("_loaded"), F.lit(True)).otherwise(F.col("processed")).alias("processed")
+            F.when(F.col("_named"), F.lit(processed)).otherwise(F.col("processed")).alias("processed")
             if c == "processed"
             else F.col(c)
             for c in raw.columns

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,44 +77,51 @@ def transform_keys_plan(keys: DataFrame, state: State, now, sites: Sites = DEFAU
     return report, new_listings, new_html, new_json
 
 
-def ingest_listing_keys(spark, data_dir, workspace, now, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Ingest every landed key directly; raw tables are written before verdicts."""
+def ingest_listing_keys(
+    spark, data_dir, workspace, now, sites: Sites = DEFAULT_SITES, keys: Optional[DataFrame] = None
+) -> DataFrame:
+    """Ingest ``keys`` (by default every landed key) directly; raw tables are written before verdicts."""
     prepare_session(spark)
     tables, ws = Tables(spark, data_dir), Workspace(spark, workspace)
     state = State(tables)
 
     def build():
-        keys = tables.listing_documents.select(*KEY)
-        report, h, j, d = ingest_keys_plan(keys, tables.listing_documents, state, now, sites)
+        chosen = tables.listing_documents if keys is None else keys
+        report, h, j, d = ingest_keys_plan(chosen, tables.listing_documents, state, now, sites)
         return {"raw_listing_html": h, "raw_listing_json": j, "discovered_listings": d, "report": report}
 
     out = ws.run_stage("ingest-keys", build, ["raw_listing_html", "raw_listing_json", "discovered_listings", "report"])
     return out["report"]
 
 
-def transform_listing_keys(spark, data_dir, workspace, now, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Transform every discovered key's stored document; listings before flags."""
+def transform_listing_keys(
+    spark, data_dir, workspace, now, sites: Sites = DEFAULT_SITES, keys: Optional[DataFrame] = None
+) -> DataFrame:
+    """Transform the stored documents of ``keys`` (by default every discovered key); listings before flags."""
     prepare_session(spark)
     tables, ws = Tables(spark, data_dir), Workspace(spark, workspace)
     state = State(tables)
 
     def build():
-        report, lst, h, j = transform_keys_plan(tables.discovered_listings.select(*KEY), state, now, sites)
+        chosen = tables.discovered_listings if keys is None else keys
+        report, lst, h, j = transform_keys_plan(chosen, state, now, sites)
         return {"listings": lst, "raw_listing_html": h, "raw_listing_json": j, "report": report}
 
     out = ws.run_stage("transform-keys", build, ["listings", "raw_listing_html", "raw_listing_json", "report"])
     return out["report"]
 
 
-def run_listing_keys(spark, data_dir, workspace, now, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Ingest then transform every landed key, stopping at rejection."""
+def run_listing_keys(
+    spark, data_dir, workspace, now, sites: Sites = DEFAULT_SITES, keys: Optional[DataFrame] = None
+) -> DataFrame:
+    """Ingest then transform ``keys`` (by default every landed key), stopping at rejection."""
     prepare_session(spark)
     tables, ws = Tables(spark, data_dir), Workspace(spark, workspace)
     state = State(tables)
-    keys = tables.listing_documents.select(*KEY)
+    chosen = tables.listing_documents if keys is None else keys
 
     def ingest():
-        report, h, j, d = ingest_keys_plan(keys, tables.listing_documents, state, now, sites)
+        report, h, j, d = ingest_keys_plan(chosen, tables.listing_documents, state, now, sites)
         return {"raw_listing_html": h, "raw_listing_json": j, "discovered_listings": d, "report": report}
 
     first = ws.run_stage("ingest", ingest, ["raw_listing_html", "raw_listing_json", "discovered_listings", "report"])
@@ -137,6 +146,61 @@ def run_listing_keys(spark, data_dir, workspace, now, sites: Sites = DEFAULT_SIT
     )
 
 
+def repair_stranded_listings(
+    spark, data_dir, workspace, now, sites: Sites = DEFAULT_SITES, keys: Optional[DataFrame] = None
+) -> DataFrame:
+    """Finish listings that were accepted but not stored, or flagged processed but not loaded.
+
+    Only ``keys`` are repaired if given. Missing documents are stored without a new verdict,
+    then every stranded document is transformed and loaded; those that fail are queued again.
+    Returns one row per stranded key with what was found and how the repair ended.
+    """
+    prepare_session(spark)
+    tables, ws = Tables(spark, data_dir), Workspace(spark, workspace)
+    state = State(tables)
+    named = lambda df: df if keys is None else df.join(keys.select(*KEY), KEY, "left_semi")
+
+    def store():
+        flags = state.raw_html.select(*KEY, "processed").unionByName(state.raw_json.select(*KEY, "processed"))
+        missing = named(state.discovered.where("eligible").join(flags, KEY, "left_anti")).select("id", *KEY, "url")
+        unloaded = named(flags.where("processed").join(state.listings, KEY, "left_anti"))
+        found = S.attach_documents(missing, tables.listing_documents, sites).join(missing.select(*KEY, "url"), KEY)
+        found = materialize(found.withColumn("stored", F.col("fetch_state") == "ok"))
+        stored = found.where("stored")
+        batch = J.raw_batch(stored, sites)
+        merged = {
+            col: S.upsert_raw(raw, batch.where(F.col("source_site") == site), now, col)
+            for site, raw, col in ((sites.html, state.raw_html, "raw_html"), (sites.json, state.raw_json, "raw_json"))
+        }
+        findings = found.select(*KEY, F.lit("not stored").alias("finding"), "stored").unionByName(
+            unloaded.select(*KEY, F.lit("not loaded").alias("finding"), F.lit(True).alias("stored"))
+        )
+        return {
+            "raw_listing_html": merged["raw_html"],
+            "raw_listing_json": merged["raw_json"],
+            "discovered_listings": S.mark_ingested(state.discovered, stored, now),
+            "findings": findings,
+        }
+
+    first = ws.run_stage("store", store)
+    raws, findings = [first["raw_listing_html"], first["raw_listing_json"]], first["findings"]
+
+    def load():
+        stored = findings.where("stored")
+        html, json = (J.transform_rows(raw.join(stored, KEY, "left_semi"), sites) for raw in raws)
+        rows = materialize(html.unionByName(json))
+        loaded, failed = rows.where(F.col("outcome") == "loaded"), rows.where(F.col("outcome") != "loaded")
+        html, json = (S.mark_processed(S.mark_processed(raw, loaded), failed, False) for raw in raws)
+        report = findings.join(rows.select(*KEY, "outcome", "message"), KEY, "left").select(
+            *KEY, "finding", F.coalesce("outcome", F.lit("no document")).alias("outcome"),
+            F.when(F.col("outcome") != "loaded", F.col("message")).alias("error"),
+        )
+        listings = S.upsert_listings(state.listings, J.load_batch(rows), now)
+        return {"listings": listings, "raw_listing_html": html, "raw_listing_json": json, "report": report}
+
+    return ws.run_stage("load", load)["report"]
+
+
 def rebuild_plan(state: State, now, sites: Sites = DEFAULT_SITES):
     """Re-transform every stored document and merge the valid ones.
 

@@ -32,6 +32,16 @@ class State:
         self.raw_json = tables.raw_listing_json
         self.listings = tables.listings
 
+    def continue_from(self, ws: Workspace, sites: Sites) -> None:
+        """Take the tables that a finished daily run left in its workspace."""
+        last = f"transform-{sites.both[-1]}"
+        if not ws.done(last):
+            raise ValueError(f"the run in {ws.root} has not finished; resume it first")
+        self.discovered = ws.read(f"ingest-{sites.both[-1]}", "discovered_listings")
+        self.raw_html = ws.read(f"transform-{sites.html}", "raw_listing_html")
+        self.raw_json = ws.read(f"transform-{sites.json}", "raw_listing_json")
+        self.listings = ws.read(last, "listings")
+
     def raw(self, site: str, sites: Sites):
         return self.raw_html if site == sites.html else self.raw_json
 
@@ -155,9 +165,13 @@ def daily_run(
     now,
     max_candidates: Optional[int] = None,
     sites: Sites = DEFAULT_SITES,
+    previous: Optional[str] = None,
 ) -> DataFrame:
     """Discover the day's runs, ingest both queues, transform both queues.
 
+    ``previous`` is the workspace of the run before, whose tables this one continues;
+    without it the run starts from the snapshots in ``data_dir``.
+
     Every stage publishes its tables only when complete, so rerunning after a
     stop at any point resumes at the first unpublished stage and ends with the
     same tables as an uninterrupted run. Returns the final listings table.
@@ -165,6 +179,8 @@ def daily_run(
     prepare_session(spark)
     tables, ws = Tables(spark, data_dir), Workspace(spark, workspace)
     state = State(tables)
+    if previous is not None:
+        state.continue_from(Workspace(spark, previous), sites)
     for i, (site, run_id) in enumerate(runs_of_day(tables.feed_pages, scrape_date)):
         discover_stage(ws, f"{i:04d}-discover-{site}-{run_id}", tables, state, site, run_id, now, max_candidates, sites)
     for site in sites.both:

@@ -379,6 +379,10 @@ def resume_interrupted_run(spark, data_dir):
     return RUNS.daily_run(spark, data_dir, workspace(spark, f"resumable_run-{day}"), day, NOW)
 
 
+def repair_stranded_listings(spark, data_dir):
+    return K.repair_stranded_listings(spark, data_dir, workspace(spark, "repair_stranded_listings"), NOW)
+
+
 def rebuild_listings_from_raw(spark, data_dir):
     return K.rebuild_listings_from_raw(spark, data_dir, workspace(spark, "rebuild_listings_from_raw"), NOW)
 
@@ -504,6 +508,12 @@ def incremental_run(spark, data_dir):
     return run(spark, data_dir, workspace(spark, "incremental_run"))
 
 
+def stream_run_summary(spark, data_dir):
+    from hammerline.streaming.incremental import stream_run_summary as run
+
+    return run(spark, data_dir, workspace(spark, "stream_run_summary"))
+
+
 # ---------------------------------------------------------------- sinks & models
 
 def table_roundtrip(spark, data_dir):
@@ -526,3 +536,14 @@ def sale_price_model(spark, data_dir):
     from hammerline.analytics.price_model import fit_and_score
 
     return fit_and_score(_t(spark, data_dir).listings)
+
+
+def sale_price_model_accuracy(spark, data_dir):
+    from hammerline.analytics.price_model import accuracy_by_family
+
+    return accuracy_by_family(_t(spark, data_dir).listings)
+
+
+def stuck_crawler_keys(spark, data_dir):
+    t = _t(spark, data_dir)
+    return R.stuck_crawler_keys(t.listing_documents, t.discovered_listings)

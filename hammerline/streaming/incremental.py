@@ -1,14 +1,16 @@
 """Structured Streaming jobs over landed feed pages and listing documents.
 
-Each stream reads its landing folder with a declared schema and a
-checkpoint, and ``foreachBatch`` does two idempotent steps per micro-batch:
+Each call reads its landing folders as streams with declared schemas and
+checkpoints, processes what is available and stops:
 
-1. land the batch's rows under ``landed/<table>/batch=<id>`` (a replayed
-   batch overwrites the same folder, so nothing is applied twice);
-2. recompute and publish the state as a function of everything landed so
-   far (a new folder per batch, then a pointer), so the published result
-   never depends on how rows were split into batches or in what order they
-   arrived, and a restart resumes from the stream checkpoint.
+1. every micro-batch lands its rows under ``landed/<table>/batch=<id>`` (a
+   replayed batch overwrites the same folder, so nothing is applied twice);
+2. when the streams have caught up, the state is computed once from everything
+   landed so far and published under the number of landed batches.
+
+The published result thus never depends on how rows were split into batches or
+in what order they arrived, and a run that stopped before publishing is made up
+for by the next one, whether or not anything new has landed.
 
 Times written are data times (a run's first fetched_at, a document's
 fetched_at), never the clock, so replays agree.
@@ -16,67 +18,61 @@ fetched_at), never the clock, so replays agree.
 
 from __future__ import annotations
 
-from typing import Callable, Optional
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerline.config import DEFAULT_SITES, Sites, prepare_session
+from hammerline.config import DEFAULT_SITES, Sites
 from hammerline.lineage import materialize
-from hammerline.operators import eligibility as E
 from hammerline.operators import state as S
 from hammerline.plans import jobs as J
 from hammerline.plans.runs import backfill_plan
-from hammerline.schemas import FEED_PAGES, KEY, LISTING_DOCUMENTS, TABLES
-from hammerline.sources.documents import latest_usable
+from hammerline.schemas import KEY, TABLES
 from hammerline.sources.tables import Tables, table_path
 
 
 class _Published:
-    """Versioned outputs of a stream: one folder per batch plus a pointer file."""
+    """Landed batches of some streams, and versions of the state computed from them.
+
+    A version is visible once its marker, an empty folder, exists; readers take the
+    highest, so no moment is without a current version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def landed_path(self, table: str) -> str:
-        return f"{self.root}/landed/{table}"
+    def _names(self, folder: str) -> list[str]:
+        path = self._Path(f"{self.root}/{folder}")
+        return [f.getPath().getName() for f in self._fs.listStatus(path)] if self._fs.exists(path) else []
 
     def land(self, table: str, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.landed_path(table)}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.root}/landed/{table}/batch={batch_id}")
+
+    def landed(self, table: str) -> DataFrame:
+        schema = TABLES[table]
+        if not self._names(f"landed/{table}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/landed/{table}").select(*schema.fieldNames())
 
-    def landed(self, table: str) -> Optional[DataFrame]:
-        path = self.landed_path(table)
-        fs = self._Path(path).getFileSystem(self._conf)
-        if not fs.exists(self._Path(path)):
-            return None
-        return self.spark.read.schema(TABLES[table]).parquet(path).select(*TABLES[table].fieldNames())
+    def batches(self) -> int:
+        return sum(len(self._names(f"landed/{table}")) for table in self._names("landed"))
 
-    def publish(self, outputs: dict, batch_id: int) -> None:
+    def version(self) -> int:
+        """The newest published version, or -1."""
+        return max(map(int, self._names("published")), default=-1)
+
+    def publish(self, outputs: dict[str, DataFrame], version: int) -> None:
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/state/v={batch_id}/{name}")
-        fs = self._Path(self.root).getFileSystem(self._conf)
-        tmp = self._Path(f"{self.root}/CURRENT.tmp")
-        out = fs.create(tmp, True)
-        out.write(bytearray(str(batch_id), "utf-8"))
-        out.close()
-        dst = self._Path(f"{self.root}/CURRENT")
-        fs.delete(dst, False)
-        fs.rename(tmp, dst)
-
-    def current(self, name: str) -> Optional[DataFrame]:
-        fs = self._Path(self.root).getFileSystem(self._conf)
-        p = self._Path(f"{self.root}/CURRENT")
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        version = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        stream.close()
+            df.write.mode("overwrite").parquet(f"{self.root}/state/v={version}/{name}")
+        self._fs.mkdirs(self._Path(f"{self.root}/published/{version}"))
+
+    def current(self, name: str) -> DataFrame:
         schema = TABLES.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        df = reader.parquet(f"{self.root}/state/v={version.strip()}/{name}")
+        df = reader.parquet(f"{self.root}/state/v={self.version()}/{name}")
         return df.select(*schema.fieldNames()) if schema is not None else df
 
 
@@ -99,129 +95,110 @@ def _run_stream(spark, source: str, schema, checkpoint: str, handle: Callable[[D
     query.awaitTermination()
 
 
-def _landing_dir(data_dir: str, name: str) -> str:
-    """Folder a stream reads: ``<data_dir>/<name>.parquet`` (file or folder of files)."""
-    return table_path(data_dir, name)
+def _catch_up(
+    spark: SparkSession, data_dir: str, workspace: str, tables: list[str], state: Callable[[_Published], dict[str, DataFrame]]
+) -> _Published:
+    """Land what is new in ``tables``, then publish ``state`` unless it is up to date."""
+    pub = _Published(spark, workspace)
+    for table in tables:
+        _run_stream(
+            spark, table_path(data_dir, table), TABLES[table], f"{workspace}/_checkpoint/{table}",
+            lambda batch, batch_id, table=table: pub.land(table, batch, batch_id),
+        )
+    version = pub.batches()
+    if pub.version() < version:
+        pub.publish(state(pub), version)
+    return pub
 
 
 # ---------------------------------------------------------------- documents rules
 
-def document_decisions(discovered: DataFrame, docs: DataFrame, raw_html, raw_json, listings, sites: Sites = DEFAULT_SITES):
+def document_decisions(
+    discovered: DataFrame, docs: DataFrame, raw_html: DataFrame, raw_json: DataFrame, listings: DataFrame, sites: Sites = DEFAULT_SITES
+) -> dict[str, DataFrame]:
     """Screen, store, transform and load keys pending in ``discovered``.
 
     Each pending key with a usable landed document is judged on its latest
-    one; every time written is that document's fetched_at. Returns
-    (discovered, raw_html, raw_json, listings, quarantine).
+    one; every time written is that document's fetched_at. Returns the four
+    state tables, the ingest and transform summaries and the failures of each
+    key, in an order safe to write: documents before the verdicts on them.
     """
     pending = discovered.where(F.col("eligible").isNull()).select("id", *KEY, "url")
-    latest = pending.join(latest_usable(docs, sites), KEY)
-    judged = materialize(E.screen(latest, sites))
-    accepted = judged.where(F.col("eligible"))
-    batch = J.raw_batch(accepted, sites).join(accepted.select(*KEY, "fetched_at"), KEY)
-    raws = {}
+    outcomes = materialize(J.ingest_outcomes(pending, docs, sites))
+    accepted = outcomes.where(F.col("outcome") == "accepted")
+    times = accepted.select(*KEY, "fetched_at")
+    batch = J.raw_batch(accepted, sites).join(times, KEY)
+    raws, rows = {}, []
     for site, raw, col in ((sites.html, raw_html, "raw_html"), (sites.json, raw_json, "raw_json")):
-        b = batch.where(F.col("source_site") == site)
-        merged = S.upsert_raw(raw, b, None, col, created_col="fetched_at")
+        merged = S.upsert_raw(raw, batch.where(F.col("source_site") == site), None, col, created_col="fetched_at")
         # a newer document re-queues the key; its transform below decides the flag
         raws[site] = merged.select("id", *KEY, "url", col, "created_at", "processed")
-    verdicts = judged.select(*KEY, "eligible", "reason", "fetched_at")
-    handled = S.mark_handled(discovered, verdicts.drop("fetched_at"))
-    stamped = handled.join(
-        accepted.select(*KEY, F.col("fetched_at").alias("_t")), KEY, "left"
-    ).select(
-        *[F.coalesce(F.col("_t"), F.col("ingested_at")).alias("ingested_at") if c == "ingested_at" else F.col(c)
-          for c in S.DISCOVERED_COLUMNS]
-    )
-    rows = []
-    for site, col in ((sites.html, "raw_html"), (sites.json, "raw_json")):
-        r = raws[site].join(accepted.select(*KEY, "fetched_at"), KEY)
-        rows.append(J.transform_rows(r.drop("fetched_at"), sites).join(accepted.select(*KEY, "fetched_at"), KEY))
-    allrows = materialize(rows[0].unionByName(rows[1]))
-    lb = J.load_batch(allrows.drop("fetched_at")).join(allrows.select(*KEY, "fetched_at"), KEY)
-    new_listings = S.upsert_listings(listings, lb, F.col("b.fetched_at"))
-    loaded = allrows.where(F.col("outcome") == "loaded").select(*KEY)
-    new_html = S.mark_processed(raws[sites.html], loaded)
-    new_json = S.mark_processed(raws[sites.json], loaded)
-    return stamped, new_html, new_json, new_listings, J.failure_quarantine(allrows)
+        rows.append(J.transform_rows(raws[site].join(times.select(*KEY), KEY, "left_semi"), sites))
+    transformed = materialize(rows[0].unionByName(rows[1]))
+    loaded = transformed.where(F.col("outcome") == "loaded").select(*KEY)
+    verdicts = outcomes.where(F.col("outcome") != "scrape_failed").select(*KEY, "eligible", "reason")
+    stamped = S.mark_handled(discovered, verdicts).join(times.withColumnRenamed("fetched_at", "_t"), KEY, "left")
+    return {
+        "raw_listing_html": S.mark_processed(raws[sites.html], loaded),
+        "raw_listing_json": S.mark_processed(raws[sites.json], loaded),
+        "discovered_listings": stamped.withColumn("ingested_at", F.coalesce("_t", "ingested_at")).select(*S.DISCOVERED_COLUMNS),
+        "listings": S.upsert_listings(listings, J.load_batch(transformed).join(times, KEY), F.col("b.fetched_at")),
+        "ingest_summary": J.ingest_summary_of(outcomes, sites),
+        "transform_summary": J.transform_summary_of(transformed, sites),
+        "quarantine": J.scrape_quarantine(outcomes, docs, sites).unionByName(J.failure_quarantine(transformed)),
+    }
 
 
 # ---------------------------------------------------------------- jobs
 
 def stream_feed_discovery(spark, data_dir: str, workspace: str, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Apply landed feed pages to the discovered-listings state as a stream."""
-    prepare_session(spark)
-    tables = Tables(spark, data_dir)
-    pub = _Published(spark, workspace)
+    t = Tables(spark, data_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pub.land("feed_pages", batch, batch_id)
-        state, summary = backfill_plan(pub.landed("feed_pages"), tables.discovered_listings, sites)
-        pub.publish({"discovered_listings": state, "discovery_summary": summary}, batch_id)
+    def state(pub: _Published) -> dict[str, DataFrame]:
+        discovered, summary = backfill_plan(pub.landed("feed_pages"), t.discovered_listings, sites)
+        return {"discovered_listings": discovered, "discovery_summary": summary}
 
-    _run_stream(spark, _landing_dir(data_dir, "feed_pages"), FEED_PAGES, f"{workspace}/_checkpoint/feed_pages", handle)
-    out = pub.current("discovered_listings")
-    return out if out is not None else tables.discovered_listings
+    return _catch_up(spark, data_dir, workspace, ["feed_pages"], state).current("discovered_listings")
 
 
 def stream_listing_documents(spark, data_dir: str, workspace: str, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Screen, store, transform and load pending keys as documents arrive."""
-    prepare_session(spark)
     t = Tables(spark, data_dir)
-    pub = _Published(spark, workspace)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pub.land("listing_documents", batch, batch_id)
-        d, h, j, lst, q = document_decisions(
-            t.discovered_listings, pub.landed("listing_documents"), t.raw_listing_html, t.raw_listing_json, t.listings, sites
-        )
-        # raw rows before verdicts, listings before processed flags
-        pub.publish(
-            {"raw_listing_html": h, "raw_listing_json": j, "discovered_listings": d, "listings": lst, "quarantine": q},
-            batch_id,
-        )
+    def state(pub: _Published) -> dict[str, DataFrame]:
+        docs = pub.landed("listing_documents")
+        return document_decisions(t.discovered_listings, docs, t.raw_listing_html, t.raw_listing_json, t.listings, sites)
 
-    _run_stream(
-        spark, _landing_dir(data_dir, "listing_documents"), LISTING_DOCUMENTS,
-        f"{workspace}/_checkpoint/listing_documents", handle,
-    )
-    out = pub.current("listings")
-    return out if out is not None else t.listings
+    return _catch_up(spark, data_dir, workspace, ["listing_documents"], state).current("listings")
+
+
+def _continuous_run(spark, data_dir: str, workspace: str, sites: Sites) -> _Published:
+    t = Tables(spark, data_dir)
+
+    def state(pub: _Published) -> dict[str, DataFrame]:
+        discovered, summary = backfill_plan(pub.landed("feed_pages"), t.discovered_listings, sites)
+        docs = pub.landed("listing_documents")
+        decided = document_decisions(materialize(discovered), docs, t.raw_listing_html, t.raw_listing_json, t.listings, sites)
+        return {"discovery_summary": summary, **decided}
+
+    return _catch_up(spark, data_dir, workspace, ["feed_pages", "listing_documents"], state)
 
 
 def incremental_run(spark, data_dir: str, workspace: str, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Discovery from the feed stream, then document rules from the document stream.
+    """Discovery from the feed stream, then the document rules for every pending key.
 
-    Each trigger processes whatever has landed and stops; both streams keep
-    checkpoints. Keys discovered from the feed are screened once a usable
-    document exists; keys whose fetches all failed stay pending.
+    Each call processes whatever has landed and stops. A key is screened once both
+    its feed item and a usable document have landed, whichever came first; keys
+    whose fetches all failed stay pending. Returns the listings; the other state
+    tables, the three summaries and the failures are published beside them.
     """
-    prepare_session(spark)
-    t = Tables(spark, data_dir)
-    feed_pub = _Published(spark, f"{workspace}/feed")
-    doc_pub = _Published(spark, f"{workspace}/documents")
-
-    def on_feed(batch: DataFrame, batch_id: int) -> None:
-        feed_pub.land("feed_pages", batch, batch_id)
-        state, summary = backfill_plan(feed_pub.landed("feed_pages"), t.discovered_listings, sites)
-        feed_pub.publish({"discovered_listings": state, "discovery_summary": summary}, batch_id)
-
-    _run_stream(spark, _landing_dir(data_dir, "feed_pages"), FEED_PAGES, f"{workspace}/_checkpoint/feed_pages", on_feed)
-    discovered = feed_pub.current("discovered_listings")
-    discovered = discovered if discovered is not None else t.discovered_listings
-
-    def on_docs(batch: DataFrame, batch_id: int) -> None:
-        doc_pub.land("listing_documents", batch, batch_id)
-        d, h, j, lst, q = document_decisions(
-            discovered, doc_pub.landed("listing_documents"), t.raw_listing_html, t.raw_listing_json, t.listings, sites
-        )
-        doc_pub.publish(
-            {"raw_listing_html": h, "raw_listing_json": j, "discovered_listings": d, "listings": lst, "quarantine": q},
-            batch_id,
-        )
+    return _continuous_run(spark, data_dir, workspace, sites).current("listings")
 
-    _run_stream(
-        spark, _landing_dir(data_dir, "listing_documents"), LISTING_DOCUMENTS,
-        f"{workspace}/_checkpoint/listing_documents", on_docs,
-    )
-    out = doc_pub.current("listings")
-    return out if out is not None else t.listings
+
+def stream_run_summary(spark, data_dir: str, workspace: str, sites: Sites = DEFAULT_SITES) -> DataFrame:
+    """What :func:`incremental_run` did with each site's queue: every key counted once, by
+    its final state."""
+    pub = _continuous_run(spark, data_dir, workspace, sites)
+    ingested = pub.current("ingest_summary").select("source_site", "selected", "scrape_failed", "rejected", "accepted")
+    return ingested.join(pub.current("transform_summary").drop("selected"), "source_site")

@@ -1,4 +1,4 @@
-"""Two reports cross-checked against their SQL statements run by DuckDB."""
+"""Reports cross-checked against their SQL statements run by DuckDB."""
 
 import math
 import os
@@ -12,7 +12,7 @@ from hammerline.analytics import reports as R
 
 def _duck(data_dir, sql):
     con = duckdb.connect()
-    for name in ("discovered_listings", "listings"):
+    for name in ("discovered_listings", "listings", "listing_documents"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}.parquet')")
     return con.execute(sql).fetchall()
 
@@ -29,6 +29,7 @@ def _norm(rows):
     [
         ("eligibility_reason_counts", R.ELIGIBILITY_REASON_COUNTS_SQL),
         ("daily_sales_volume", R.DAILY_SALES_VOLUME_SQL),
+        ("stuck_crawler_keys", R.STUCK_CRAWLER_KEYS_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
