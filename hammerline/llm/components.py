@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     # The links only get fewer; a few tasks for few links save most of the shuffles' files.
     tasks = 4 + star.count() // LINKS_PER_TASK
     star = star.coalesce(tasks)
-    while (now := star.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component") / 2**32)).first()) != before:
+    # A digest in whole numbers: a sum of fractions would change with the order of the rows.
+    while (now := star.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first()) != before:
         before = now
         both = star.unionByName(star.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = both.groupBy(F.col("node").alias("at")).agg(F.min("component").alias("least"))
