@@ -59,7 +59,7 @@ def first_match(arr: Column, pattern: str) -> Column:
     return F.get(F.filter(arr, lambda x: x.rlike(pattern)), 0)
 
 
-# ---------------------------------------------------------------- year (X2)
+# ---------------------------------------------------------------- year
 
 def listing_year(listing_id: Column) -> Column:
     """Leading four-digit year of an HTML listing id, else NULL."""
@@ -69,7 +69,7 @@ def listing_year(listing_id: Column) -> Column:
     )
 
 
-# ---------------------------------------------------------------- JSON-LD (X6)
+# ---------------------------------------------------------------- JSON-LD
 
 def _is_product(x: Column) -> Column:
     t = F.try_variant_get(x, '$["@type"]', "variant")
@@ -88,7 +88,7 @@ def product(page: Column) -> Column:
     return F.get(F.filter(F.flatten(expanded), _is_product), 0)
 
 
-# ---------------------------------------------------------------- groups (X7)
+# ---------------------------------------------------------------- groups
 
 def group_values(page: Column, label: str) -> Column:
     groups = page.getField("groups")
@@ -97,7 +97,7 @@ def group_values(page: Column, label: str) -> Column:
     )
 
 
-# ---------------------------------------------------------------- details (X8)
+# ---------------------------------------------------------------- details
 
 def details(page: Column) -> Column:
     d = page.getField("details")
@@ -116,7 +116,7 @@ def gear_line(d: Column) -> Column:
     return first_match(d, GEAR_LINE)
 
 
-# ---------------------------------------------------------------- mileage (X10)
+# ---------------------------------------------------------------- mileage
 
 def mileage_parts(line: Column):
     """(mileage bigint, tmu boolean, error) of an HTML mileage bullet."""
@@ -133,13 +133,13 @@ def mileage_parts(line: Column):
     return mileage, tmu_out, error
 
 
-# ---------------------------------------------------------------- VIN (X12)
+# ---------------------------------------------------------------- VIN
 
 def vin_of(line: Column) -> Column:
     return F.when(F.coalesce(line.rlike(VIN), F.lit(False)), F.upper(F.regexp_extract(line, VIN, 1)))
 
 
-# ---------------------------------------------------------------- price (X13)
+# ---------------------------------------------------------------- price
 
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -167,7 +167,7 @@ def sale_price_parts(prod: Column, bid_row: Column):
     return value, F.when(value.isNull(), F.lit(ERR_PRICE))
 
 
-# ---------------------------------------------------------------- sold (X15)
+# ---------------------------------------------------------------- sold
 
 def sold_parts(result_text: Column):
     sold = F.when(result_text.contains("Bid to"), F.lit(False)).when(
@@ -177,7 +177,7 @@ def sold_parts(result_text: Column):
     return sold, withdrawn, F.when(sold.isNull(), F.lit(ERR_SOLD))
 
 
-# ---------------------------------------------------------------- end date (X3)
+# ---------------------------------------------------------------- end date
 
 def end_date_parts(page: Column, zone: str = "UTC"):
     has_date = F.coalesce(page.getField("has_date"), F.lit(False))
@@ -192,7 +192,7 @@ def end_date_parts(page: Column, zone: str = "UTC"):
     return F.when(error.isNull(), epoch_date(secs, zone)), error
 
 
-# ---------------------------------------------------------------- transmission (X17)
+# ---------------------------------------------------------------- transmission
 
 def transmission_parts(line: Column):
     low = F.lower(line)
@@ -201,7 +201,7 @@ def transmission_parts(line: Column):
     return value, error
 
 
-# ---------------------------------------------------------------- title (X9)
+# ---------------------------------------------------------------- title
 
 def title_parts(prod: Column, page: Column):
     name = F.try_variant_get(prod, "$.name", "variant")

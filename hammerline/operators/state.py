@@ -81,11 +81,10 @@ def raw_table_for(source_site: str, raw_html: DataFrame, raw_json: DataFrame, si
 # ---------------------------------------------------------------- documents
 
 def attach_documents(pending: DataFrame, docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Pair pending keys with their latest usable landed document."""
-    latest = latest_usable(docs, sites)
-    j = pending.select("id", *KEY).join(latest, KEY, "left")
+    """Add to pending keys their latest usable landed document."""
+    j = pending.join(latest_usable(docs, sites, pending), KEY, "left")
     return j.select(
-        "id", *KEY, "fetched_at",
+        *pending.columns, "fetched_at",
         F.when(F.col("document").isNotNull(), F.lit("ok")).otherwise(F.lit("scrape_failed")).alias("fetch_state"),
         "document",
     )
@@ -201,6 +200,16 @@ def mark_processed(raw: DataFrame, keys: DataFrame, processed: bool = True) -> D
     )
 
 
+def raw_flags(raw: DataFrame) -> DataFrame:
+    """A raw table without its documents: all that changes when rows are marked processed."""
+    return raw.select("id", *KEY, "created_at", "processed")
+
+
+def with_flags(raw: DataFrame, flags: DataFrame) -> DataFrame:
+    """A raw table with the newer ``processed`` flags written apart from it."""
+    return raw.drop("processed").join(flags.select(*KEY, "processed"), KEY).select(*raw.columns)
+
+
 # ---------------------------------------------------------------- listings merge
 
 def upsert_listings(listings: DataFrame, batch: DataFrame, now, base_id: Optional[int] = None) -> DataFrame:

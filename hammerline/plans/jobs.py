@@ -68,8 +68,8 @@ class IngestResult:
 
 
 def ingest_outcomes(selected: DataFrame, docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Selected keys (id, key, url) with fetch state, verdict and document."""
-    att = S.attach_documents(selected, docs, sites).join(selected.select(*KEY, "url"), KEY)
+    """Selected keys (id, key, url) with fetch state and verdict, and the document if accepted."""
+    att = S.attach_documents(selected.select("id", *KEY, "url"), docs, sites)
     ok = att.where(F.col("fetch_state") == "ok")
     judged = E.screen(ok, sites)
     failed = att.where(F.col("fetch_state") != "ok").select(
@@ -83,7 +83,8 @@ def ingest_outcomes(selected: DataFrame, docs: DataFrame, sites: Sites = DEFAULT
         .when(F.col("eligible"), F.lit("accepted"))
         .otherwise(F.lit("rejected"))
     )
-    return both.withColumn("outcome", outcome)
+    both = both.withColumn("outcome", outcome)
+    return both.withColumn("document", F.when(F.col("outcome") == "accepted", F.col("document")))
 
 
 def canonical_url(sites: Sites = DEFAULT_SITES):
@@ -128,7 +129,7 @@ def ingest_summary_of(outcomes: DataFrame, sites: Sites = DEFAULT_SITES) -> Data
 
 def scrape_quarantine(outcomes: DataFrame, docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     failed = outcomes.where(F.col("outcome") == "scrape_failed").select(*KEY)
-    errs = latest_fetch_error(docs, sites)
+    errs = latest_fetch_error(docs, sites, failed)
     return failed.join(errs, KEY, "left").select(
         *KEY, F.lit("scrape").alias("stage"), F.coalesce("fetch_error", F.lit("no document")).alias("error")
     )

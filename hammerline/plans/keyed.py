@@ -27,8 +27,7 @@ def ingest_keys_plan(keys: DataFrame, docs: DataFrame, state: State, now, sites:
     (report, new raw_html, new raw_json, new discovered).
     """
     k = keys.select(*KEY).distinct()
-    latest = k.join(latest_usable(docs, sites), KEY, "left")
-    found = latest.where(F.col("document").isNotNull())
+    found = latest_usable(docs, sites, k)
     judged = materialize(E.screen(found, sites))
     disc = state.discovered.select(*KEY, "id", "url")
     judged = judged.join(disc, KEY, "left")
@@ -53,7 +52,7 @@ def ingest_keys_plan(keys: DataFrame, docs: DataFrame, state: State, now, sites:
 def transform_keys_plan(keys: DataFrame, state: State, now, sites: Sites = DEFAULT_SITES):
     """Transform and load the stored documents of chosen keys, processed or not.
 
-    Returns (report, new listings, new raw_html, new raw_json).
+    Returns (report, new listings, new flags of both raw tables).
     """
     k = keys.select(*KEY).distinct()
     looked = S.lookup_raw(k, state.raw_html, state.raw_json, sites)
@@ -63,8 +62,7 @@ def transform_keys_plan(keys: DataFrame, state: State, now, sites: Sites = DEFAU
     allrows = materialize(rows[0].unionByName(rows[1]))
     loaded = allrows.where(F.col("outcome") == "loaded")
     new_listings = S.upsert_listings(state.listings, J.load_batch(allrows), now)
-    new_html = S.mark_processed(state.raw_html, loaded.select(*KEY))
-    new_json = S.mark_processed(state.raw_json, loaded.select(*KEY))
+    flags = S.raw_flags(state.raw_html).unionByName(S.raw_flags(state.raw_json))
     report = looked.select(*KEY, F.col("error").alias("lookup_error")).join(
         allrows.select(*KEY, "outcome", "message"), KEY, "left"
     )
@@ -74,7 +72,7 @@ def transform_keys_plan(keys: DataFrame, state: State, now, sites: Sites = DEFAU
         F.coalesce(F.col("outcome") == "loaded", F.lit(False)).alias("loaded"),
         F.coalesce(F.col("lookup_error"), F.when(F.col("outcome") != "loaded", F.col("message"))).alias("error"),
     )
-    return report, new_listings, new_html, new_json
+    return report, new_listings, S.mark_processed(flags, loaded)
 
 
 def ingest_listing_keys(
@@ -104,10 +102,10 @@ def transform_listing_keys(
 
     def build():
         chosen = tables.discovered_listings if keys is None else keys
-        report, lst, h, j = transform_keys_plan(chosen, state, now, sites)
-        return {"listings": lst, "raw_listing_html": h, "raw_listing_json": j, "report": report}
+        report, listings, flags = transform_keys_plan(chosen, state, now, sites)
+        return {"listings": listings, "raw_flags": flags, "report": report}
 
-    out = ws.run_stage("transform-keys", build, ["listings", "raw_listing_html", "raw_listing_json", "report"])
+    out = ws.run_stage("transform-keys", build)
     return out["report"]
 
 
@@ -130,10 +128,10 @@ def run_listing_keys(
     accepted = first["report"].where(F.col("accepted"))
 
     def transform():
-        report, lst, h, j = transform_keys_plan(accepted, state, now, sites)
-        return {"listings": lst, "raw_listing_html": h, "raw_listing_json": j, "report": report}
+        report, listings, flags = transform_keys_plan(accepted, state, now, sites)
+        return {"listings": listings, "raw_flags": flags, "report": report}
 
-    second = ws.run_stage("transform", transform, ["listings", "raw_listing_html", "raw_listing_json", "report"])
+    second = ws.run_stage("transform", transform)
     r1 = first["report"]
     r2 = second["report"].select(*KEY, "transformed", "loaded", F.col("error").alias("t_error"))
     j = r1.join(r2, KEY, "left")
@@ -164,7 +162,7 @@ def repair_stranded_listings(
         flags = state.raw_html.select(*KEY, "processed").unionByName(state.raw_json.select(*KEY, "processed"))
         missing = named(state.discovered.where("eligible").join(flags, KEY, "left_anti")).select("id", *KEY, "url")
         unloaded = named(flags.where("processed").join(state.listings, KEY, "left_anti"))
-        found = S.attach_documents(missing, tables.listing_documents, sites).join(missing.select(*KEY, "url"), KEY)
+        found = S.attach_documents(missing, tables.listing_documents, sites)
         found = materialize(found.withColumn("stored", F.col("fetch_state") == "ok"))
         stored = found.where("stored")
         batch = J.raw_batch(stored, sites)
@@ -190,13 +188,14 @@ def repair_stranded_listings(
         html, json = (J.transform_rows(raw.join(stored, KEY, "left_semi"), sites) for raw in raws)
         rows = materialize(html.unionByName(json))
         loaded, failed = rows.where(F.col("outcome") == "loaded"), rows.where(F.col("outcome") != "loaded")
-        html, json = (S.mark_processed(S.mark_processed(raw, loaded), failed, False) for raw in raws)
+        flags = S.raw_flags(raws[0]).unionByName(S.raw_flags(raws[1]))
+        flags = S.mark_processed(S.mark_processed(flags, loaded), failed, False)
         report = findings.join(rows.select(*KEY, "outcome", "message"), KEY, "left").select(
             *KEY, "finding", F.coalesce("outcome", F.lit("no document")).alias("outcome"),
             F.when(F.col("outcome") != "loaded", F.col("message")).alias("error"),
         )
         listings = S.upsert_listings(state.listings, J.load_batch(rows), now)
-        return {"listings": listings, "raw_listing_html": html, "raw_listing_json": json, "report": report}
+        return {"listings": listings, "raw_flags": flags, "report": report}
 
     return ws.run_stage("load", load)["report"]
 
@@ -204,17 +203,13 @@ def repair_stranded_listings(
 def rebuild_plan(state: State, now, sites: Sites = DEFAULT_SITES):
     """Re-transform every stored document and merge the valid ones.
 
-    Returns (listings, raw_html, raw_json, quarantine).
+    Returns (listings, flags of both raw tables, quarantine).
     """
     rows = materialize(J.transform_rows(state.raw_html, sites).unionByName(J.transform_rows(state.raw_json, sites)))
     loaded = rows.where(F.col("outcome") == "loaded").select(*KEY)
     listings = S.upsert_listings(state.listings, J.load_batch(rows), now)
-    return (
-        listings,
-        S.mark_processed(state.raw_html, loaded),
-        S.mark_processed(state.raw_json, loaded),
-        J.failure_quarantine(rows),
-    )
+    flags = S.raw_flags(state.raw_html).unionByName(S.raw_flags(state.raw_json))
+    return listings, S.mark_processed(flags, loaded), J.failure_quarantine(rows)
 
 
 def rebuild_listings_from_raw(spark, data_dir, workspace, now, sites: Sites = DEFAULT_SITES) -> DataFrame:
@@ -222,8 +217,8 @@ def rebuild_listings_from_raw(spark, data_dir, workspace, now, sites: Sites = DE
     tables, ws = Tables(spark, data_dir), Workspace(spark, workspace)
 
     def build():
-        lst, h, j, q = rebuild_plan(State(tables), now, sites)
-        return {"listings": lst, "raw_listing_html": h, "raw_listing_json": j, "quarantine": q}
+        listings, flags, quarantine = rebuild_plan(State(tables), now, sites)
+        return {"listings": listings, "raw_flags": flags, "quarantine": quarantine}
 
-    out = ws.run_stage("rebuild", build, ["listings", "raw_listing_html", "raw_listing_json", "quarantine"])
+    out = ws.run_stage("rebuild", build)
     return out["listings"]

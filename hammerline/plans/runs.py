@@ -38,8 +38,9 @@ class State:
         if not ws.done(last):
             raise ValueError(f"the run in {ws.root} has not finished; resume it first")
         self.discovered = ws.read(f"ingest-{sites.both[-1]}", "discovered_listings")
-        self.raw_html = ws.read(f"transform-{sites.html}", "raw_listing_html")
-        self.raw_json = ws.read(f"transform-{sites.json}", "raw_listing_json")
+        for site in sites.both:
+            raw = ws.read(f"ingest-{site}", _raw_name(site, sites))
+            self.set_raw(site, sites, S.with_flags(raw, ws.read(f"transform-{site}", "raw_flags")))
         self.listings = ws.read(last, "listings")
 
     def raw(self, site: str, sites: Sites):
@@ -95,22 +96,21 @@ def ingest_stage(ws, stage, tables, state, site, now, batch_size, sites):
 
 
 def transform_stage(ws, stage, state, site, now, batch_size, sites):
-    raw_name = _raw_name(site, sites)
-
     def build():
         r = J.transform_plan(state.raw(site, sites), state.listings, site, now, batch_size, sites)
         return {
             "listings": r.listings,
-            raw_name: r.raw,
+            "raw_flags": S.raw_flags(r.raw),
             "transform_outcomes": r.outcomes,
             "transform_summary": r.summary,
             "quarantine": r.quarantine,
         }
 
-    # listings are written before the processed flags that depend on them
-    out = ws.run_stage(stage, build, ["listings", raw_name, "transform_outcomes", "transform_summary", "quarantine"])
+    # listings are written before the processed flags that depend on them; the stored
+    # documents do not change, so only the flags are written anew
+    out = ws.run_stage(stage, build, ["listings", "raw_flags", "transform_outcomes", "transform_summary", "quarantine"])
     state.listings = out["listings"]
-    state.set_raw(site, sites, out[raw_name])
+    state.set_raw(site, sites, S.with_flags(state.raw(site, sites), out["raw_flags"]))
     return out
 
 

@@ -1,8 +1,8 @@
 """Where jobs write new table states, and how a state is published.
 
-Every stage writes each of its tables to its own new folder; nothing is ever
-written over a table being read. A stage is published by writing a small
-marker file after all of its tables are complete, so a job stopped at any
+Every attempt at a stage writes each of its tables to a new folder; nothing is
+ever written over or removed. A stage is published by making an empty
+marker folder after all of its tables are complete, so a job stopped at any
 point leaves either the earlier state or the complete new one visible. A
 rerun with the same parameters finds published stages and reads their
 tables instead of recomputing them, which makes every stage safe to repeat.
@@ -10,6 +10,7 @@ tables instead of recomputing them, which makes every stage safe to repeat.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Dict, Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,22 +31,20 @@ class Workspace:
         p = self._Path(path)
         return p.getFileSystem(self._conf), p
 
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
     def _write_marker(self, path: str) -> None:
         fs, p = self._fs(path)
-        tmp = self._Path(path + ".tmp")
-        out = fs.create(tmp, True)
-        out.close()
-        fs.rename(tmp, p)
+        fs.mkdirs(p)
+
+    def _attempt(self, stage: str) -> Optional[str]:
+        """The published attempt at a stage, named by its marker, an empty folder."""
+        fs, p = self._fs(f"{self.root}/{stage}/_published")
+        return min((f.getPath().getName() for f in fs.listStatus(p)), default=None) if fs.exists(p) else None
 
     def table_path(self, stage: str, name: str) -> str:
-        return f"{self.root}/{stage}/{name}"
+        return f"{self.root}/{stage}/{self._attempt(stage)}/{name}"
 
     def done(self, stage: str) -> bool:
-        return self._exists(f"{self.root}/{stage}/_PUBLISHED")
+        return self._attempt(stage) is not None
 
     def read(self, stage: str, name: str) -> DataFrame:
         path = self.table_path(stage, name)
@@ -60,34 +59,25 @@ class Workspace:
         stage: str,
         build: Callable[[], Dict[str, DataFrame]],
         order: Optional[list] = None,
-        partition_by: Optional[Dict[str, list]] = None,
     ) -> Dict[str, DataFrame]:
         """Compute and write a stage's tables, in ``order``, unless already published.
 
         ``build`` returns lazily planned DataFrames; each is written to its own
-        folder (a half-written folder from an earlier stop is replaced), and
+        folder (what an attempt that stopped has written is left alone), and
         the stage marker is written last. Returns the tables read back.
         """
         if not self.done(stage):
-            frames = build()
-            names = order or list(frames)
-            for name in names:
-                w = frames[name].write.mode("overwrite")
-                cols = (partition_by or {}).get(name)
-                if cols:
-                    w = w.partitionBy(*cols)
-                w.parquet(self.table_path(stage, name))
-            self._write_marker(f"{self.root}/{stage}/_PUBLISHED")
-            names_out = names
-        else:
-            names_out = None
-        return _Lazy(self, stage, names_out)
+            frames, attempt = build(), uuid.uuid4().hex
+            for name in order or list(frames):
+                frames[name].write.parquet(f"{self.root}/{stage}/{attempt}/{name}")
+            self._write_marker(f"{self.root}/{stage}/_published/{attempt}")
+        return _Lazy(self, stage)
 
 
 class _Lazy(dict):
     """Stage outputs, read back from storage on first access."""
 
-    def __init__(self, ws: Workspace, stage: str, names):
+    def __init__(self, ws: Workspace, stage: str):
         super().__init__()
         self.ws, self.stage = ws, stage
 

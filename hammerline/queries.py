@@ -286,7 +286,7 @@ def pending_raw(spark, data_dir):
 
 def attach_documents(spark, data_dir):
     t = _t(spark, data_dir)
-    pending = t.discovered_listings.where(F.col("eligible").isNull())
+    pending = t.discovered_listings.where(F.col("eligible").isNull()).select("id", *KEY)
     return S.attach_documents(pending, t.listing_documents, SITES)
 
 

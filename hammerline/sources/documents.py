@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Optional
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerline.config import DEFAULT_SITES, Sites
 from hammerline.functions.text import is_json_object, parse_one_json
+from hammerline.lineage import materialize
 from hammerline.schemas import KEY
 
+# Keys with a time, of a few dozen bytes each, that are sent whole to every executor.
+BROADCAST_KEYS = 200_000
+
 
 def with_fetch_outcome(docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Add ``usable`` and ``fetch_error`` to landed document rows.
@@ -37,19 +43,35 @@ def scan_documents(docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     )
 
 
-def latest_usable(docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Latest usable document per key (ties to the greater body).
+def _latest_fetches(docs: DataFrame, counts: Column, keys: Optional[DataFrame], sites: Sites) -> DataFrame:
+    """Rows landed at the time of each key's latest fetch for which ``counts`` holds.
 
-    Grouped ``max`` of (fetched_at, body) aggregates partially before the
-    shuffle, so a key fetched millions of times sends one row per map task.
+    The times come from rows without bodies and are combined before the shuffle, so a
+    key fetched millions of times sends one row per task. Bodies are then read only at
+    those times, and of ``keys`` alone if given: a short list of times goes to the
+    documents; beyond ``BROADCAST_KEYS`` both are shuffled by key and time.
     """
-    usable = with_fetch_outcome(docs, sites).where(F.col("usable"))
-    g = usable.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "body")).alias("w"))
-    return g.select(*KEY, F.col("w.fetched_at").alias("fetched_at"), F.col("w.body").alias("document"))
+    fetches = with_fetch_outcome(docs, sites)
+    times = fetches.where(counts).groupBy(*KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    if keys is not None:
+        times = times.join(keys.select(*KEY), KEY, "left_semi")
+    times = materialize(times)
+    if times.count() <= BROADCAST_KEYS:
+        times = F.broadcast(times)
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in (*KEY, "fetched_at")]
+    return with_fetch_outcome(docs.alias("d").join(times.alias("t"), same).select("d.*"), sites)
+
+
+def latest_usable(docs: DataFrame, sites: Sites = DEFAULT_SITES, keys: Optional[DataFrame] = None) -> DataFrame:
+    """Latest usable document per key (ties to the greater body), of ``keys`` alone if given."""
+    at_last = _latest_fetches(docs, F.col("usable"), keys, sites)
+    # The condition stays inside the aggregate, so only the documents found are parsed for it.
+    document = F.max(F.when(F.col("usable"), F.col("body"))).alias("document")
+    return at_last.groupBy(*KEY, "fetched_at").agg(document)
 
 
-def latest_fetch_error(docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
+def latest_fetch_error(docs: DataFrame, sites: Sites = DEFAULT_SITES, keys: Optional[DataFrame] = None) -> DataFrame:
     """Fetch error of each key's latest landed row (by fetched_at, then body)."""
-    d = with_fetch_outcome(docs, sites)
-    g = d.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "body", "fetch_error")).alias("w"))
+    at_last = _latest_fetches(docs, F.lit(True), keys, sites)
+    g = at_last.groupBy(*KEY).agg(F.max(F.struct("body", "fetch_error")).alias("w"))
     return g.select(*KEY, F.col("w.fetch_error").alias("fetch_error"))

@@ -3,8 +3,8 @@
 Each call reads its landing folders as streams with declared schemas and
 checkpoints, processes what is available and stops:
 
-1. every micro-batch lands its rows under ``landed/<table>/batch=<id>`` (a
-   replayed batch overwrites the same folder, so nothing is applied twice);
+1. every micro-batch writes its rows to a new folder, which counts once a marker
+   under ``landed/<table>/<id>`` names it (a replayed batch is not landed twice);
 2. when the streams have caught up, the state is computed once from everything
    landed so far and published under the number of landed batches.
 
@@ -18,6 +18,7 @@ fetched_at), never the clock, so replays agree.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,8 @@ from hammerline.sources.tables import Tables, table_path
 class _Published:
     """Landed batches of some streams, and versions of the state computed from them.
 
-    A version is visible once its marker, an empty folder, exists; readers take the
-    highest, so no moment is without a current version.
+    Batches and versions are visible once a marker, an empty folder, names the attempt
+    that wrote them; readers take the highest version, so no moment is without one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,14 +49,24 @@ class _Published:
         path = self._Path(f"{self.root}/{folder}")
         return [f.getPath().getName() for f in self._fs.listStatus(path)] if self._fs.exists(path) else []
 
+    def _attempt(self, folder: str) -> str | None:
+        return min(self._names(folder), default=None)
+
     def land(self, table: str, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/landed/{table}/batch={batch_id}")
+        if self._attempt(f"landed/{table}/{batch_id}") is None:
+            attempt = uuid.uuid4().hex
+            batch.write.parquet(f"{self.root}/batches/{table}/{batch_id}/{attempt}")
+            self._fs.mkdirs(self._Path(f"{self.root}/landed/{table}/{batch_id}/{attempt}"))
 
     def landed(self, table: str) -> DataFrame:
         schema = TABLES[table]
-        if not self._names(f"landed/{table}"):
+        paths = [
+            f"{self.root}/batches/{table}/{batch}/{self._attempt(f'landed/{table}/{batch}')}"
+            for batch in self._names(f"landed/{table}")
+        ]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/landed/{table}").select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def batches(self) -> int:
         return sum(len(self._names(f"landed/{table}")) for table in self._names("landed"))
@@ -65,14 +76,16 @@ class _Published:
         return max(map(int, self._names("published")), default=-1)
 
     def publish(self, outputs: dict[str, DataFrame], version: int) -> None:
+        attempt = uuid.uuid4().hex
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/state/v={version}/{name}")
-        self._fs.mkdirs(self._Path(f"{self.root}/published/{version}"))
+            df.write.parquet(f"{self.root}/state/{attempt}/{name}")
+        self._fs.mkdirs(self._Path(f"{self.root}/published/{version}/{attempt}"))
 
     def current(self, name: str) -> DataFrame:
         schema = TABLES.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        df = reader.parquet(f"{self.root}/state/v={self.version()}/{name}")
+        attempt = self._attempt(f"published/{self.version()}")
+        df = reader.parquet(f"{self.root}/state/{attempt}/{name}")
         return df.select(*schema.fieldNames()) if schema is not None else df
 
 

@@ -60,8 +60,9 @@ def test_run_stopped_before_every_publication_resumes_to_the_same_tables(spark,
     publish, stopped = Workspace._write_marker, set()
 
     def stop_once(self, path):
-        if path not in stopped:
-            stopped.add(path)
+        stage = os.path.dirname(path)
+        if stage not in stopped:
+            stopped.add(stage)
             raise InterruptedError(path)
         publish(self, path)
 
