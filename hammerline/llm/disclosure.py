@@ -2,9 +2,10 @@
 
 Fixed patterns find the protected values: e-mail and IP addresses, card and phone numbers.
 A value is also revealed by terms that hardly occur without it. Over the whole corpus, a
-term near a value discloses the share ``PMI(value; term) / information(value)`` of what
-there is to know about the value; it is 1 if every document with the term has the value
-nearby. Terms above one threshold are removed, those above a lower one generalised.
+term discloses the share ``PMI(value; term) / information(value)`` of what there is to know
+about a value in the same document; it is 1 if every document with the term has the value.
+Terms above one threshold are removed, those above a lower one generalised, wherever they
+stand: also in documents without the value.
 Everything here is made of DataFrame functions.
 """
 
@@ -29,15 +30,15 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[\p{L}\p{N}]{3,}+"
 KINDS = ("email", "ip", "card", "phone", "term")
 _SPAN = "array<struct<start:int,end:int,value:string>>"
+# Parts that the places of one term are dealt out to, so that a frequent term is not one task's.
+_PARTS = 16
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """``near``: characters on either side of a value in which terms count as near it.
-    ``support``: documents that must have a term near a value before it is judged.
+    """``support``: documents that must have both a term and a value before the term is judged.
     ``remove``, ``generalise``: shares of a value's information from which terms go."""
 
-    near: int = 60
     support: int = 2
     remove: float = 0.95
     generalise: float = 0.85
@@ -102,7 +103,7 @@ def protected_values(text: Column) -> Column:
 
 
 def _blanked(text: Column, spans: Column) -> Column:
-    """The text with blanks in place of all spans, so that no term near a value is part of one."""
+    """The text with blanks in place of all spans, so that no term is part of one."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     step = lambda done, one: F.struct(
         F.greatest(done["at"], one["end"]).alias("at"),
@@ -118,34 +119,83 @@ def _blanked(text: Column, spans: Column) -> Column:
     return F.aggregate(ordered, start, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
 
 
+def _outside(text: Column) -> Column:
+    """The text without its protected values, of the same length."""
+    return let(protected_values(text), lambda spans: F.when(F.size(spans) > 0, _blanked(text, spans)).otherwise(text))
+
+
+def _term_key(term: Column) -> Column:
+    return F.xxhash64(F.lower(term))
+
+
+def _term_keys(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), _term_key))
+
+
+def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``key``, a 64-bit hash, is in ``wanted``, and few others.
+
+    Every task gets a table of 2**26 bits at most, so only the rows that pass need a shuffle.
+    """
+    word, bit = F.shiftrightunsigned(key, 44), F.col(key).bitwiseAND(F.lit(63)).cast("int")
+    bits = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    return rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, rule: Disclosure) -> DataFrame:
-    """Spans of terms that reveal a value near them: ``doc, start, end, value, share``.
+    """Terms that reveal a value they share documents with: ``key, share``.
 
-    ``docs`` has the columns ``doc, text`` of the whole corpus, ``found`` those documents
-    with protected values: ``doc, spans, near`` with the terms near each span.
+    ``docs`` has the columns ``doc, text`` of the whole corpus, ``found`` each document with
+    protected values once: ``doc, spans, terms, copies`` with the keys of its terms and the
+    number of its rows.
     """
-    pairs = materialize(
-        found.select("doc", F.explode("near").alias("one")).select(
-            "doc", F.lower("one.value").alias("value"), F.lower("one.term.value").alias("term"), "one.term.start", "one.term.end"
-        )
-    )
-    together = pairs.groupBy("value", "term").agg(F.countDistinct("doc").alias("together")).where(F.col("together") >= rule.support)
-    holding = pairs.groupBy("value").agg(F.countDistinct("doc").alias("holding"))
+    values = found.select("doc", "copies", F.explode(F.array_distinct(F.transform("spans", lambda one: F.lower(one["value"])))).alias("value"))
+    holding = values.groupBy("value").agg(F.sum("copies").alias("holding"), F.count(F.lit(1)).alias("docs"))
+    holding = holding.where(F.col("docs") >= rule.support).drop("docs")
+    pairs = values.join(holding, "value").join(found.select("doc", "terms"), "doc").select("value", "holding", "copies", F.explode("terms").alias("key"))
+    together = pairs.groupBy("value", "holding", "key").agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("docs"))
     # How many documents have each term, from every document of the corpus.
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    spread = docs.select(F.explode(words).alias("term")).where(F.length("term") >= 3)
-    spread = spread.groupBy(F.xxhash64("term").alias("key")).agg(F.count(F.lit(1)).alias("having"))
+    having = docs.select(F.explode(_term_keys(_outside(F.col("text")))).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("having"))
     total = docs.count()
     # PMI / information = 1 + log(together / having) / log(total / holding)
-    share = 1 + F.log(F.least(F.col("together") / F.col("having"), F.lit(1.0))) / F.log(F.lit(float(total + 1)) / F.col("holding"))
-    judged = (
-        together.withColumn("key", F.xxhash64("term"))
-        .join(spread, "key")
-        .join(holding, "value")
-        .select("value", "term", share.alias("share"))
-        .where(F.col("share") >= rule.generalise)
+    share = 1 + F.log(F.col("together") / F.col("having")) / F.log(F.lit(float(total + 1)) / F.col("holding"))
+    judged = together.where(F.col("docs") >= rule.support).join(having, "key").select("key", share.alias("share"))
+    return judged.where(F.col("share") >= rule.generalise).groupBy("key").agg(F.max("share").alias("share"))
+
+
+def _placed(text: Column, shares: Column) -> Column:
+    """Spans of the terms whose keys are in ``shares``. Only these are gathered, so that a long
+    text with few of them takes time in proportion to its length."""
+    gaps = F.transform(F.split(text, TERM, -1), F.length)
+    terms = F.transform(
+        F.regexp_extract_all(text, F.lit(TERM), F.lit(0)),
+        lambda term: F.struct(F.length(term).alias("length"), F.try_element_at(shares, _term_key(term)).alias("share")),
     )
-    return pairs.join(judged, ["value", "term"]).groupBy("doc", "start", "end").agg(F.max("share").alias("share"), F.first("term").alias("value"))
+
+    def step(done: Column, one: Column) -> Column:
+        begin = done["at"] + one["gap"]
+        end = begin + one["term"]["length"]
+        span = F.struct(begin.alias("start"), F.lit(4).alias("kind"), end.alias("end"), one["term"]["share"].alias("share"))
+        out = F.when(one["term"]["share"].isNull(), done["out"]).otherwise(F.concat(done["out"], F.array(span)))
+        return F.struct(end.alias("at"), out.alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,share:double>>").alias("out"))
+    both = let(terms, lambda found: F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("term")))
+    return F.aggregate(both, start, step, lambda done: done["out"])
+
+
+def places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the given terms in all documents: ``doc, spans``, one row a document.
+
+    ``docs`` has the columns ``doc, text``, ``terms`` has ``key, share``.
+    """
+    every = docs.select("doc", F.explode(_term_keys(_outside(F.col("text")))).alias("key"))
+    part = F.pmod(F.col("doc.text_key"), F.lit(_PARTS)).cast("int")
+    dealt = terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    having = _likely(every, "key", terms).withColumn("part", part).join(dealt, ["key", "part"])
+    having = materialize(having.groupBy("doc").agg(F.map_from_entries(F.collect_set(F.struct("key", "share"))).alias("shares")))
+    texts = _likely(docs.withColumn("text_key", F.col("doc.text_key")), "text_key", having.select("doc.text_key"))
+    return texts.join(having, "doc").select("doc", let(_outside(F.col("text")), lambda t: _placed(t, F.col("shares"))).alias("spans")).dropDuplicates(["doc"])
 
 
 def personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,30 +208,14 @@ def personal_data(docs: DataFrame, rule: Disclosure = Disclosure(), doc_id: str
     """
     own = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"))
     rows = docs.select(own.alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-
-    def near(text: Column, spans: Column) -> Column:
-        def side(one: Column, begin: Column, end: Column) -> Column:
-            window = F.substring(text, begin + 1, end - begin)
-            moved = lambda m: F.struct((m["start"] + begin).alias("start"), (m["end"] + begin).alias("end"), m["value"].alias("value"))
-            # A term that the window's edge may have cut is left out.
-            whole = lambda m: ((m["start"] > begin) | (begin == 0) | (begin == one["end"])) & ((m["end"] < end) | (end == one["start"]) | (end >= F.length(text)))
-            terms = F.filter(F.transform(matches(window, TERM), moved), whole)
-            return F.transform(terms, lambda m: F.struct(one["value"].alias("value"), m.alias("term")))
-
-        before = lambda one: side(one, F.greatest(one["start"] - rule.near, F.lit(0)), one["start"])
-        after = lambda one: side(one, one["end"], F.least(one["end"] + rule.near, F.length(text)))
-        return F.flatten(F.transform(spans, lambda one: F.concat(before(one), after(one))))
-
-    found = let(F.col("text"), lambda t: let(protected_values(t), lambda s: F.when(F.size(s) > 0, F.struct(s.alias("spans"), let(_blanked(t, s), lambda b: near(b, s)).alias("near")))))
-    found = materialize(rows.select("doc", found.alias("f")).where("f IS NOT NULL").select("doc", "f.*").dropDuplicates(["doc"]))
-    terms = revealing_terms(rows, found, rule).select(
-        "doc", F.struct("start", F.lit(4).alias("kind"), "end", F.col("share").cast("double").alias("share")).alias("span")
-    )
-    values = found.select("doc", F.explode("spans").alias("one")).select(
-        "doc", F.struct("one.start", "one.kind", "one.end", F.lit(None).cast("double").alias("share")).alias("span")
-    )
-    spans = values.unionByName(terms).groupBy("doc").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    return spans.select("doc.*", "spans")
+    held = lambda t, spans: F.struct(spans.alias("spans"), _term_keys(_blanked(t, spans)).alias("terms"))
+    found = let(F.col("text"), lambda t: let(protected_values(t), lambda s: F.when(F.size(s) > 0, held(t, s))))
+    found = rows.select("doc", found.alias("f")).where("f IS NOT NULL").groupBy("doc").agg(F.first("f").alias("f"), F.count(F.lit(1)).alias("copies"))
+    found = materialize(found.select("doc", "f.*", "copies"))
+    terms = places(rows, materialize(revealing_terms(rows, found, rule)))
+    value = lambda one: F.struct(one["start"].alias("start"), one["kind"].alias("kind"), one["end"].alias("end"), F.lit(None).cast("double").alias("share"))
+    spans = found.select("doc", F.transform("spans", value).alias("spans")).unionByName(terms)
+    return spans.groupBy("doc").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans")).select("doc.*", "spans")
 
 
 def hidden(text: Column, spans: Column, rule: Disclosure = Disclosure()) -> Column:

@@ -161,6 +161,18 @@ def test_terms_that_give_a_value_away_are_hidden(spark):
     assert [[span.kind for span in row.spans] for row in none] == [[0]] * 3
 
 
+def test_revealing_terms_are_hidden_wherever_they_stand(spark):
+    # Names and addresses are made up for this test.
+    gap = "the house stands at the corner " * 5
+    rows = [(i, f"zorblatt {gap} zed@mail.example {gap} Zorblatt") for i in range(3)] + [(3, f"{gap} zorblatt")]
+    rows += [(10 + i, gap) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for table in (docs, docs.union(docs)):
+        clean = {row.doc_id: row.text for row in without_personal_data(table).collect()}
+        assert clean[0] == f"[WORD] {gap} [EMAIL] {gap} [WORD]"
+        assert clean[3] == f"{gap} [WORD]" and clean[10] == gap
+
+
 def test_few_documents_are_judged_by_what_is_usual(spark):
     rows = [(f"h{h}", i % 10 == 0) for h in range(30) for i in range(100)] + [("bad", i % 10 > 0) for i in range(200)] + [("new", True)]
     found = {row.host: row for row in host_rates(spark.createDataFrame(rows, "host string, base_failed boolean")).collect()}
