@@ -92,12 +92,12 @@ def protected_values(text: Column) -> Column:
     length = lambda value: F.length(_digits(value))
     digits = text.rlike("[0-9][0-9. -]*[0-9]")
     return F.when(
-        digits | text.contains("@"),
+        digits | text.contains("@") | text.contains("+"),
         F.concat(
             of(0, EMAIL, text.contains("@"), lambda v: F.lit(True)),
             of(1, IP, digits & text.rlike(r"[0-9]\.[0-9]"), lambda v: F.forall(F.split(v, r"\."), _small)),
             of(2, CARD, digits, lambda v: length(v).between(12, 19) & F.call_function("luhn_check", _digits(v))),
-            of(3, PHONE, digits & text.contains("+"), lambda v: length(v).between(9, 15)),
+            of(3, PHONE, text.contains("+"), lambda v: length(v).between(9, 15)),
         ),
     ).otherwise(F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>"))
 

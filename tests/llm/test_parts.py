@@ -173,6 +173,11 @@ def test_revealing_terms_are_hidden_wherever_they_stand(spark):
         assert clean[3] == f"{gap} [WORD]" and clean[10] == gap
 
 
+def test_a_phone_number_with_a_bracket_after_each_digit_is_found(spark):
+    docs = spark.createDataFrame([(1, "call +1(2)3(4)5(6)7(8)9 now")], "doc_id long, text string")  # made up for this test
+    assert without_personal_data(docs).first().text == "call [PHONE] now"
+
+
 def test_few_documents_are_judged_by_what_is_usual(spark):
     rows = [(f"h{h}", i % 10 == 0) for h in range(30) for i in range(100)] + [("bad", i % 10 > 0) for i in range(200)] + [("new", True)]
     found = {row.host: row for row in host_rates(spark.createDataFrame(rows, "host string, base_failed boolean")).collect()}
