@@ -41,8 +41,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fixed = F.filter("spans", lambda s: s["kind"] < len(disclosure.KINDS) - 1)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key")).join(found, ["doc_id", "text_key"], "left")
-    return rows.select("doc_id", spans.alias("spans")).select(
+    found = found.withColumnRenamed("doc_id", "_id")
+    same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["text_key"])
+    return docs.join(found, same, "left").select("doc_id", spans.alias("spans")).select(
         "doc_id",
         *(count(k).alias(f"n_{kind}") for k, kind in enumerate(disclosure.KINDS)),
         F.sha2(shown(fixed), 256).alias("base_sha256"),

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hammerline.llm import queries
 from hammerline.llm.chat import format_conversations
 from hammerline.llm.chunked_bpe import decode, encode
 from hammerline.llm.disclosure import personal_data, without_personal_data
@@ -57,6 +58,12 @@ def test_texts(docs):
     assert verdicts.count() == len(ROWS) and verdicts.where("kept").count() == 0
 
 
+def test_personal_data_of_a_document_without_an_id(spark, tmp_path):
+    rows = [(None, "write to zed@mail.example"), (1, "nothing")]  # made up for this test
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert pairs(queries.personal_data(spark, str(tmp_path)), "doc_id", "n_email") == [(1, 0), (None, 1)]
+
+
 def test_labels(spark, docs):
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (3, None)], "doc_id long, toxic int")
     assert toxic_severity(docs, labels).where("kept AND severity IS NULL").count() == len(ROWS)
