@@ -82,7 +82,7 @@ class ChunkedEncoder:
             return self.plain.encode_utf8(joined, np.concatenate([[0], np.cumsum(lengths[pieces])]))
 
         kept = np.flatnonzero(reused)
-        at = self._memory.places(hashes[kept], lambda new: encode(kept[new]))
+        at = self._memory.places(data, cuts[kept], lengths[kept], hashes[kept], lambda new: encode(kept[new]))
         repaired, repaired_counts = encode(np.flatnonzero(~reused))
         counts, begins = np.zeros(len(cuts), np.int64), np.zeros(len(cuts), np.int64)
         counts[~reused] = repaired_counts

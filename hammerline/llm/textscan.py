@@ -11,8 +11,6 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, np.uint64)
 #: Bytes of text handled at once; bounds the memory of the vectorised passes.
 SLICE_BYTES = 1 << 20
 
@@ -55,18 +53,15 @@ def gather(flat: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarr
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, kept: np.ndarray | None = None) -> np.ndarray:
-    """Hash of each run of bytes from one start to the next; ``kept`` masks bytes out."""
-    global _powers
+    """Hash of each run of bytes from one start to the next; ``kept`` masks bytes out.
+
+    Each byte is spread together with its place before the sum. A plain polynomial would
+    give some different strings of two letters the same hash, whatever its factor.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    lengths = np.diff(starts, append=len(data))
-    longest = int(lengths.max())
-    if longest > len(_powers):
-        _powers = np.full(2 * longest, _BASE, np.uint64)
-        _powers[0] = 1
-        _powers = np.cumprod(_powers, dtype=np.uint64)
-    place = np.arange(int(starts[0]), len(data)) - np.repeat(starts, lengths)
-    values = (data[starts[0] :].astype(np.uint64) + np.uint64(1)) * _powers[place]
+    place = np.arange(int(starts[0]), len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    values = mixed((place.view(np.uint64) << np.uint64(8)) + data[starts[0] :] + np.uint64(1))
     if kept is not None:
         values *= kept[starts[0] :]
     return mixed(np.add.reduceat(values, starts - starts[0]))

@@ -29,8 +29,8 @@ def default_vocabulary() -> str:
 
 
 class Memory:
-    """Ids of strings met lately, each told apart by a 64-bit hash with one slot of a
-    fixed table. It is emptied once it holds ``most`` ids."""
+    """Ids of strings met lately. A 64-bit hash finds a string in a fixed table of slots, and
+    its bytes decide whether it is the same. Emptied once it holds ``most`` ids."""
 
     def __init__(self, most: int, slots: int):
         self._most, self._size = most, slots
@@ -39,13 +39,23 @@ class Memory:
     def _forget(self) -> None:
         self._slots = np.zeros(self._size, np.int32)  # a string's number, 0 for none
         self._hashes = np.zeros(1 << 14, np.uint64)
+        self._text, self._written = np.zeros(1 << 16, np.uint8), 0
+        self._places, self._lengths = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
         self.flat = np.zeros(1 << 16, np.uint32)
         self.starts, self.counts = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
         self.used, self._strings = 0, 1
 
-    def places(self, hashes: np.ndarray, make: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Each string's number in ``starts`` and ``counts``. ``make`` gets the positions of
-        those not known, each once, and returns all their ids and the count of each."""
+    def places(
+        self,
+        data: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        hashes: np.ndarray,
+        make: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    ) -> np.ndarray:
+        """The number, in ``starts`` and ``counts``, of each string ``data[start : start + length]``.
+        ``make`` gets the positions of those not known, and returns all their ids and the
+        count of each."""
         if self.used > self._most:
             self._forget()
         slots = (hashes % np.uint64(self._size)).astype(np.int64)
@@ -54,21 +64,41 @@ class Memory:
         if len(new):
             _, first, back = np.unique(hashes[new], return_index=True, return_inverse=True)
             chosen = new[first]
-            ids, counts = make(chosen)
-            n, end = self._strings, self._strings + len(chosen)
-            self.flat = _room(self.flat, self.used + len(ids))
-            self.starts, self.counts = _room(self.starts, end), _room(self.counts, end)
-            self._hashes = _room(self._hashes, end)
-            self.flat[self.used : self.used + len(ids)] = ids
-            self.starts[n:end] = self.used + np.cumsum(counts) - counts
-            self.counts[n:end] = counts
-            self._hashes[n:end] = hashes[chosen]
-            self._slots[slots[chosen]] = np.arange(n, end)
-            at[new] = n + back
-            self.used += len(ids)
-            self._strings = end
+            numbers = self._add(chosen, data, starts, lengths, hashes, make)
+            self._slots[slots[chosen]] = numbers
+            at[new] = numbers[back]
+        other = self._differing(at, data, starts, lengths)
+        if len(other):  # another string with the same hash was here first
+            at[other] = self._add(other, data, starts, lengths, hashes, make)
         return at
 
+    def _add(self, chosen, data, starts, lengths, hashes, make) -> np.ndarray:
+        ids, counts = make(chosen)
+        n, end = self._strings, self._strings + len(chosen)
+        text = gather(data, starts[chosen], lengths[chosen])
+        self.flat = _room(self.flat, self.used + len(ids))
+        self._text = _room(self._text, self._written + len(text))
+        for name in ("starts", "counts", "_hashes", "_places", "_lengths"):
+            setattr(self, name, _room(getattr(self, name), end))
+        self.flat[self.used : self.used + len(ids)] = ids
+        self.starts[n:end] = self.used + np.cumsum(counts) - counts
+        self.counts[n:end] = counts
+        self._hashes[n:end] = hashes[chosen]
+        self._text[self._written : self._written + len(text)] = text
+        self._places[n:end] = self._written + np.cumsum(lengths[chosen]) - lengths[chosen]
+        self._lengths[n:end] = lengths[chosen]
+        self.used, self._written, self._strings = self.used + len(ids), self._written + len(text), end
+        return np.arange(n, end)
+
+    def _differing(self, at, data, starts, lengths) -> np.ndarray:
+        """Positions of the strings whose bytes are not those kept under their number."""
+        same = self._lengths[at] == lengths
+        kept = np.flatnonzero(same & (lengths > 0))
+        unlike = gather(data, starts[kept], lengths[kept]) != gather(self._text, self._places[at[kept]], lengths[kept])
+        if unlike.any():
+            same[kept] = ~np.logical_or.reduceat(unlike, np.cumsum(lengths[kept]) - lengths[kept])
+        return np.flatnonzero(~same)
+
 
 class Encoder:
     """Encodes and decodes as the library does with ``add_special_tokens=False``.
@@ -150,7 +180,8 @@ class Encoder:
             counts = np.fromiter(map(len, got), np.int64, len(got))
             return np.fromiter(chain.from_iterable(got), np.uint32, int(counts.sum())), counts
 
-        return self._memory.places(run_hashes(data, starts), make)
+        lengths = np.diff(starts, append=len(data))
+        return self._memory.places(data, starts, lengths, run_hashes(data, starts), make)
 
     def _cuts(self, points: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Starts of the splitter's pieces: contractions, words, numbers and signs with
