@@ -20,6 +20,8 @@ from hammerline.llm.frames import new_folder
 from hammerline.llm.host_quality import quality_verdicts
 from hammerline.llm.near_dups import near_duplicates
 from hammerline.llm.packing import packed_sequences
+from hammerline.llm.set_join import similar_sets
+from hammerline.llm.source_divergence import source_divergence
 from hammerline.llm.token_files import read_token_files, write_token_files
 from hammerline.llm.tokens import default_vocabulary, encoder
 from hammerline.llm.toxicity import toxic_severity
@@ -105,3 +107,13 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of each document, and the verdict by text and host."""
     return quality_verdicts(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 90 % of their three-word shingles."""
+    return similar_sets(table(spark, data_dir, "documents"), shingle_words=3, percent=90)
+
+
+def source_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words each favours."""
+    return source_divergence(table(spark, data_dir, "documents"))
