@@ -48,9 +48,8 @@ def inner_products(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     out = np.zeros((len(anchors), len(rows)), products.dtype)
     for k in range(fields):
         out[:, k::fields] = (products[:, : len(rows[k::fields])] >> bits * k) & ((1 << bits) - 1)
-    whole = out.dtype.type if out.dtype != object else int
-    correction = rows.sum(axis=1) * least - width * least * floor, anchors.sum(axis=1) * floor
-    out += correction[0].astype(whole) + correction[1].astype(whole)[:, None]
+    out += (rows.sum(axis=1) * least - width * least * floor).astype(out.dtype)
+    out += (anchors.sum(axis=1) * floor).astype(out.dtype)[:, None]
     return np.clip(out, -_LONG.max, _LONG.max).astype(np.int64)
 
 

@@ -212,7 +212,8 @@ def similar_sets(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc
     described = rows.mapInArrow(describe, "doc_id long, n_shingles long, one long, two long, subsets array<long>, parts array<long>")
     described = materialize(described)
     linkable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    nodes = linkable.groupBy("one", "two").agg(F.min("doc_id").alias("node"))
+    # Written first, so that a join with it can split a set that many documents have.
+    nodes = materialize(linkable.groupBy("one", "two").agg(F.min("doc_id").alias("node")))
     distinct = linkable.join(nodes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
     lists = connected_components(_sharing(distinct, "parts"))
     similar = (F.col("key").bitwiseAND(F.lit(1)) == 1) | (F.col("least") < F.col("most"))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hammerline.lineage import materialize
@@ -64,7 +64,7 @@ def runs(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 def _scan(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of a text column: number of the first text, lower-case bytes, and the terms."""
     data, offsets = utf8(column)
-    for i, j in by_length(np.diff(offsets), 2 * SLICE_BYTES):
+    for i, j in by_length(np.diff(offsets), 4 * SLICE_BYTES):
         part = data[offsets[i] : offsets[j]]
         found = terms(part, offsets[i : j + 1] - offsets[i])
         if len(found[0]):
@@ -128,7 +128,7 @@ def frequent_terms(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            language, group = (np.asarray(batch.column(k)).view(np.uint64) for k in (3, 4))
+            language, group = (np.asarray(batch.column(k)).view(np.uint64) for k in (0, 1))
             for first, lower, starts, lengths, texts in _scan(batch.column(2)):
                 keys = prefix_keys(lower, starts, lengths, int(lengths.max()), language[first + texts])
                 kept = _has(known.value, keys)
@@ -136,26 +136,29 @@ def frequent_terms(
                     continue
                 starts, lengths, texts = starts[kept], lengths[kept], first + texts[kept]
                 at, documents, occurrences = runs(mixed(keys[kept] + group[texts]), texts)
-                sizes = lengths[at]
-                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                shown = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(gather(lower, starts[at], sizes)))
-                of = pa.array(texts[at])
-                columns = [batch.column(0).take(of), batch.column(1).take(of), shown, pa.array(documents), pa.array(occurrences)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "documents", "occurrences"])
-
-    counted = rows.withColumns({"language": F.xxhash64("lang"), "group": F.xxhash64("lang", "source")})
-    counted = counted.mapInArrow(count, "lang string, source string, term string, documents long, occurrences long")
+                ends = np.concatenate([[0], np.cumsum(lengths[at])]).astype(np.int32)
+                shown = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(gather(lower, starts[at], lengths[at])))
+                columns = [pa.array(group[texts[at]].view(np.int64)), shown, pa.array(documents), pa.array(occurrences)]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "term", "documents", "occurrences"])
+
+    # Groups go by number until the counts are added up; that spares the shuffle two strings a row.
+    number = F.xxhash64("lang", "source").alias("group")
+    counted = rows.select(F.xxhash64("lang"), number, "text").mapInArrow(count, "group long, term string, documents long, occurrences long")
     sums = [F.sum(name).alias(name) for name in ("documents", "occurrences")]
-    by_term = counted.groupBy("lang", "source", "term").agg(*sums).groupBy("lang", "term")
+    found = counted.groupBy("group", "term").agg(*sums).join(rows.select("lang", "source", number).distinct(), "group")
     # Texts alone decide: another term with a kept term's key is dropped here.
-    kept = by_term.agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "occurrences")).alias("own"))
+    kept = found.groupBy("lang", "term").agg(
+        F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "occurrences")).alias("own")
+    )
     return kept.where(F.col("documents") >= least_documents).select("lang", "term", F.inline("own")).select("lang", "source", "term", "occurrences")
 
 
-def _share(occurrences, total, kept_terms):
+def _share(occurrences: Column, total: Column, kept_terms: Column) -> Column:
     """Smoothed share of a term in whole billionths, in exact arithmetic."""
-    above = F.lit(1_000_000_000).cast("decimal(10,0)") * (occurrences + 5).cast("decimal(19,0)")
-    return 1 + F.call_function("div", above, (total + 5 * kept_terms).cast("decimal(19,0)"))
+    share = lambda kind: F.call_function(
+        "div", F.lit(1_000_000_000).cast(kind) * (occurrences + 5).cast("decimal(19,0)" if kind != "long" else kind), total + 5 * kept_terms
+    )
+    return 1 + F.when(total < 9_000_000_000, share("long")).otherwise(share("decimal(10,0)"))
 
 
 def source_divergence(
