@@ -142,7 +142,7 @@ def near_duplicates(
 
     sketched = materialize(rows.mapInArrow(sketch, "doc_id long, n_shingles long, one long, two long, bands array<long>"))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    nodes = linkable.groupBy("one", "two").agg(F.min("doc_id").alias("node"))
+    nodes = materialize(linkable.groupBy("one", "two").agg(F.min("doc_id").alias("node")))
     candidates = _sharing_bands(linkable.join(nodes.select("node"), F.col("doc_id") == F.col("node"), "left_semi"))
     links = _confirmed(rows, connected_components(candidates), shingle_words, percent)
     groups = connected_components(links)
@@ -163,12 +163,14 @@ def _confirmed(rows: DataFrame, members: DataFrame, shingle_words: int, percent:
     """Links between candidates, from the full shingle sets of each candidate group."""
     roots = members.select("component").distinct().select(F.col("component").alias("node"), "component")
     members = materialize(members.unionByName(roots))
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # Only groups beyond one block are looked up: one row for every BLOCK documents at most.
+    large = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    members = members.join(F.broadcast(large), "component", "left").fillna(1, "blocks")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # Block k of n meets every other: pairs (k, n - 1) ... and (0, k) ...; a single one, itself.
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: (x != own) | (F.col("blocks") == 1))
     pairs = F.transform(others, lambda x: F.least(x, own) * F.col("blocks") + F.greatest(x, own))
-    placed = members.join(sizes, "component").select("node", "component", pairs.alias("pairs"))
+    placed = members.select("node", "component", pairs.alias("pairs"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
