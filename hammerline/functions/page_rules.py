@@ -23,6 +23,8 @@ from hammerline.functions.text import (
     signed_digits,
     strip,
     text_form,
+    truncated,
+    whole_number,
 )
 
 # Bullet patterns of the "Listing Details" list (case-insensitive, Unicode-aware,
@@ -144,9 +146,10 @@ def vin_of(line: Column) -> Column:
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _trunc(d: Column) -> Column:
-    ok = (d > -9.2e18) & (d < 9.2e18)
-    return F.when(ok, F.when(d < 0, F.ceil(d)).otherwise(F.floor(d)).cast("bigint"))
+def _whole_part(text: Column) -> Column:
+    """Whole part of a number given as text, exact at any length that fits 64 bits."""
+    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)(?:\.[0-9]*)?$", 1)
+    return F.when(text.rlike(_NUMBER_TEXT), F.when(digits != "", digits.try_cast("bigint")).otherwise(truncated(text.try_cast("double"))))
 
 
 def sale_price_parts(prod: Column, bid_row: Column):
@@ -154,13 +157,11 @@ def sale_price_parts(prod: Column, bid_row: Column):
     offers = F.try_variant_get(prod, "$.offers", "variant")
     price = F.when(is_json_object(offers), F.try_variant_get(offers, "$.price", "variant"))
     truthy = ~is_falsy(price)
-    s = strip(json_str(price))
-    as_double = (
-        F.when(is_json_number(price), F.try_variant_get(price, "$", "double"))
-        .when(is_json_string(price) & s.rlike(_NUMBER_TEXT), s.try_cast("double"))
-        .when(F.to_json(price) == "true", F.lit(1.0))
+    from_offer = (
+        F.when(is_json_number(price), whole_number(price))
+        .when(is_json_string(price), _whole_part(strip(json_str(price))))
+        .when(F.to_json(price) == "true", F.lit(1))
     )
-    from_offer = _trunc(as_double)
     bid_digits = F.regexp_replace(F.regexp_extract(bid_row, BID, 1), ",", "")
     from_bid = F.when(bid_digits != "", bid_digits.try_cast("bigint"))
     value = F.when(truthy, from_offer).otherwise(from_bid)

@@ -70,7 +70,22 @@ def is_json_number(v: Column) -> Column:
 
 
 def is_json_integer(v: Column) -> Column:
-    return F.coalesce(F.to_json(v).rlike(r"^-?[0-9]+$"), F.lit(False))
+    """True for a number written without fraction and exponent; ``2013.0`` is none.
+
+    A variant keeps such numbers as 64-bit integers, or as decimals if they are longer.
+    """
+    kept_as = F.schema_of_variant(v)
+    return F.coalesce(kept_as.rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))$"), F.lit(False))
+
+
+def numbers_as_text(text: Column, key: str) -> Column:
+    """JSON text with the numbers that stand under ``key`` turned into strings, as written.
+
+    Parsing drops trailing zeros and expands exponents. Inside a string every quote has a
+    backslash before it, so the pattern finds only real keys.
+    """
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(text, rf'(?<!\\)("{key}"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
 
 
 def is_json_null(v: Column) -> Column:
@@ -114,15 +129,15 @@ def is_falsy(v: Column) -> Column:
 
 def whole_number(v: Column) -> Column:
     """A JSON number truncated toward zero to bigint; NULL for other types or overflow."""
-    t = F.to_json(v)
-    return F.when(t.rlike(r"^-?[0-9]+$"), F.try_variant_get(v, "$", "bigint")).when(
-        t.rlike(r"^-?[0-9]"), _trunc_double(F.try_variant_get(v, "$", "double"))
-    )
+    exact = F.try_variant_get(v, "$", "decimal(38,18)")
+    cut = F.coalesce(truncated(exact), truncated(F.try_variant_get(v, "$", "double")))
+    return F.when(is_json_integer(v), F.try_variant_get(v, "$", "bigint")).when(is_json_number(v), cut)
 
 
-def _trunc_double(d: Column) -> Column:
-    in_range = (d > -9.2e18) & (d < 9.2e18)
-    return F.when(in_range, F.when(d < 0, F.ceil(d)).otherwise(F.floor(d)).cast("bigint"))
+def truncated(n: Column) -> Column:
+    """A double or decimal without its fraction, as bigint; NULL beyond 64 bits."""
+    in_range = (n > -9.2e18) & (n < 9.2e18)
+    return F.when(in_range, F.when(n < 0, F.ceil(n)).otherwise(F.floor(n)).cast("bigint"))
 
 
 def signed_digits(s: Column) -> Column:

@@ -135,7 +135,7 @@ def html_feed(feed_pages: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
 
 
 def json_feed(feed_pages: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    return feed_item_variants(feed_pages, sites.json, "auctions", missing_is_empty=False)
+    return feed_item_variants(feed_pages, sites.json, "auctions", missing_is_empty=False, as_written="id")
 
 
 def candidates_html(feed_pages: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hammerline.config import DEFAULT_SITES, Sites
-from hammerline.functions.text import is_json_array, is_json_null, parse_one_json
+from hammerline.functions.text import is_json_array, is_json_null, numbers_as_text, parse_one_json
 
 PAGE_KEY = ["source_site", "run_id", "page"]
 
@@ -26,16 +28,17 @@ def latest_pages(feed_pages: DataFrame) -> DataFrame:
 
 
 def feed_item_variants(
-    feed_pages: DataFrame, source_site: str, list_key: str, missing_is_empty: bool
+    feed_pages: DataFrame, source_site: str, list_key: str, missing_is_empty: bool, as_written: Optional[str] = None
 ) -> DataFrame:
     """Explode one site's feed pages into items, keeping each element as a variant.
 
     Columns: source_site, run_id, scrape_date, page, fetched_at, pos, elem, state.
     ``state`` is 'item' for each element, 'empty' for a page without elements
-    and 'error' for an unreadable page (one row each, null pos).
+    and 'error' for an unreadable page (one row each, null pos). Numbers under
+    the key ``as_written`` become strings that keep their form.
     """
     pages = latest_pages(feed_pages.where(F.col("source_site") == source_site))
-    doc = parse_one_json(F.col("body"))
+    doc = parse_one_json(F.col("body") if as_written is None else numbers_as_text(F.col("body"), as_written))
     is_object = F.coalesce(F.col("body").rlike(r"^[ \t\n\r]*\{"), F.lit(False)) & doc.isNotNull()
     lst = F.try_variant_get(doc, f"$.{list_key}", "variant")  # SQL NULL when absent
     elems = F.try_variant_get(lst, "$", "array<variant>")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from hammerline.functions import page_rules as P
 from hammerline.functions.models import model_family
 from hammerline.operators import transform as T
+from hammerline.operators.discovery import candidates_json
+from hammerline.schemas import TABLES
 
 # Made up for these tests: a listing page with the elements the rules read.
 PAGE = """<html><head>
@@ -88,9 +90,9 @@ def test_vins_and_gearboxes(spark):
 
 def test_model_families(spark):
     cases = [
-        ("BMW", "e46 m3 coupe", "M3"),
+        ("bmw", "Touring M3/4 Special", "M3"),
         ("Cadillac", "CT5-V Blackwing", "CT5"),
-        ("alfa   romeo", "Duetto Spider", "Spider"),
+        ("alfa \t romeo", "SPIDER Veloce", "Spider"),
         ("Porsche", "Cayman 911", "911"),
         ("BMW", "M30", None),
         ("BMW", "XM3", None),
@@ -134,9 +136,35 @@ def test_json_transform_of_a_complete_document(spark):
     }
 
 
+def test_numbers_keep_their_written_form(spark):
+    listed = '{"auctions": [%s]}' % ", ".join(
+        f'{{"title": "\\\\\\"id\\": 7.0 x", "auction_end": "2025-05-05", "id": {n} }}' for n in ("12.50", "3.0", "1e3", "7", "-0", '" 4.0 "', "0")
+    )
+    pages = spark.createDataFrame(
+        [("bidhaven", 1, dt.date(2025, 1, 1), 1, dt.datetime(2025, 6, 1), listed)], TABLES["feed_pages"]
+    )
+    found = candidates_json(pages).orderBy("pos").collect()
+    assert [r.source_listing_id for r in found] == ["12.50", "3.0", "1e3", "7", "-0", "4.0", "0"]
+    assert {r.title for r in found} == {'\\"id": 7.0 x'}
+
+
+def test_large_text_prices_are_exact(spark):
+    cases = {'"9007199254740993"': 9007199254740993, '"9007199254740993.75"': 9007199254740993, '" +12.9 "': 12, '".5"': 0, '"-3.9"': -3,
+             '"1.5e3"': 1500, "9007199254740993.0": 9007199254740993, "41.99": 41, '"12,000"': None, '"1e30"': None}
+    products = spark.createDataFrame([(k,) for k in cases], "price string").withColumn(
+        "product", F.parse_json(F.concat(F.lit('{"offers": {"price": '), "price", F.lit("}}")))
+    )
+    price, _ = P.sale_price_parts(F.col("product"), F.lit(None).cast("string"))
+    assert {r[0]: r[1] for r in products.select("price", price).collect()} == cases
+
+
 def test_json_errors_in_rule_order(spark):
     base = DOC
     variants = {
+        base.replace('"year": 2009', '"year": 2013.0'): "invalid year",
+        base.replace('"year": 2009', '"year": 2.013e3'): "invalid year",
+        base.replace('"mileage": 23900', '"mileage": 5.0'): "invalid mileage",
+        base.replace('"mileage": 23900', '"mileage": 99999999999999999999'): None,
         base.replace('"transmission": 2', '"transmission": 3'): "Could not normalize transmission: 3",
         base.replace('"transmission": 2', '"transmission": null'): "Could not normalize transmission: None",
         base.replace('"status": "sold"', '"status": "CANCELED "'): "Could not parse sold status: CANCELED ",
