@@ -201,7 +201,12 @@ def backfill_plan(feed_pages: DataFrame, discovered: DataFrame, sites: Sites = D
     discovered_at for keys new to the snapshot. New ids rise with first
     arrival across runs. Returns (discovered state, per-run summary).
     """
-    cut = materialize(D.apply_cutoff(D.feed_rows(feed_pages, sites), None))
+    return backfill_from(materialize(D.apply_cutoff(D.feed_rows(feed_pages, sites), None)), feed_pages, discovered)
+
+
+def backfill_from(cut: DataFrame, feed_pages: DataFrame, discovered: DataFrame):
+    """The same from items already classified. Of ``feed_pages`` only runs, landing times and
+    scrape dates are read."""
     runs = D.run_starts(feed_pages)
     sizes = cut.groupBy(*D.RUN).agg(F.max("ordinal").alias("_n"))
     before = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, -1)

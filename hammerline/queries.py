@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hammerline.analytics import history, valuation
 from hammerline.analytics import reports as R
 from hammerline.config import DEFAULT_SITES, prepare_session, shared_dir
 from hammerline.operators import discovery as D
@@ -32,6 +33,7 @@ from hammerline.schemas import KEY
 from hammerline.sources import feeds
 from hammerline.sources.documents import latest_usable, scan_documents as _scan
 from hammerline.sources.tables import Tables
+from hammerline.streaming import incremental as INC
 
 SITES = DEFAULT_SITES
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -488,30 +490,41 @@ def approx_distinct_vins(spark, data_dir):
     return R.approx_distinct_vins(_t(spark, data_dir).listings)
 
 
+def listing_history(spark, data_dir):
+    return history.listing_history(_t(spark, data_dir).listing_documents, SITES)
+
+
+def unsold_listing_values(spark, data_dir):
+    return valuation.unsold_listing_values(_t(spark, data_dir).listings)
+
+
 # ---------------------------------------------------------------- streams
 
-def stream_feed_discovery(spark, data_dir):
-    from hammerline.streaming.incremental import stream_feed_discovery as run
+def _written(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write a job's tables, in order, and read them back."""
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/tables/{name}")
+    return {name: spark.read.parquet(f"{folder}/tables/{name}") for name in tables}
 
-    return run(spark, data_dir, workspace(spark, "stream_feed_discovery"))
 
+def stream_feed_discovery(spark, data_dir):
+    folder = workspace(spark, "stream_feed_discovery")
+    return _written(spark, folder, INC.stream_feed_discovery(spark, data_dir, folder))["discovered_listings"]
 
-def stream_listing_documents(spark, data_dir):
-    from hammerline.streaming.incremental import stream_listing_documents as run
 
-    return run(spark, data_dir, workspace(spark, "stream_listing_documents"))
+def stream_listing_documents(spark, data_dir):
+    folder = workspace(spark, "stream_listing_documents")
+    return _written(spark, folder, INC.stream_listing_documents(spark, data_dir, folder))["listings"]
 
 
 def incremental_run(spark, data_dir):
-    from hammerline.streaming.incremental import incremental_run as run
-
-    return run(spark, data_dir, workspace(spark, "incremental_run"))
+    folder = workspace(spark, "incremental_run")
+    return _written(spark, folder, INC.incremental_run(spark, data_dir, folder))["listings"]
 
 
 def stream_run_summary(spark, data_dir):
-    from hammerline.streaming.incremental import stream_run_summary as run
-
-    return run(spark, data_dir, workspace(spark, "stream_run_summary"))
+    folder = workspace(spark, "stream_run_summary")
+    return INC.run_summary(_written(spark, folder, INC.incremental_run(spark, data_dir, folder)))
 
 
 # ---------------------------------------------------------------- sinks & models

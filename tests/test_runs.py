@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hammerline import queries as Q
 from hammerline.analytics.price_model import accuracy_by_family
-from hammerline.config import DEFAULT_SITES
 from hammerline.plans import jobs as J
 from hammerline.plans import keyed as K
 from hammerline.plans import runs
@@ -16,7 +15,7 @@ from hammerline.plans.workspace import Workspace
 from hammerline.schemas import KEY, TABLES
 from hammerline.sources.documents import latest_usable
 from hammerline.sources.tables import Tables
-from hammerline.streaming.incremental import _continuous_run, incremental_run
+from hammerline.streaming.incremental import Findings, incremental_run
 
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 STATE = ["discovered_listings", "raw_listing_html", "raw_listing_json", "listings"]
@@ -41,16 +40,28 @@ def test_streams_do_not_depend_on_arrival_order(spark, data_root, tmp_path):
 
     split = str(tmp_path / "split")
     land("listing_documents", 1)
-    incremental_run(spark, folder, split)
     land("feed_pages", 0)
-    land("feed_pages", 1)
     incremental_run(spark, folder, split)
+    land("feed_pages", 1)
     land("listing_documents", 0)
-    at_last = _continuous_run(spark, folder, split, DEFAULT_SITES)
-    at_once = _continuous_run(spark, source, str(tmp_path / "once"), DEFAULT_SITES)
+    at_last = incremental_run(spark, folder, split)
+    at_once = incremental_run(spark, source, str(tmp_path / "once"))
     for name in [*STATE, "discovery_summary", "ingest_summary", "transform_summary", "quarantine"]:
-        assert rows(at_last.current(name)) == rows(at_once.current(name)), name
-    assert at_once.current("quarantine").where("stage = 'scrape'").count() > 0
+        assert rows(at_last[name]) == rows(at_once[name]), name
+    assert at_once["quarantine"].where("stage = 'scrape'").count() > 0
+
+    # What lands next is all that is looked at: one newer document, one verdict.
+    queued = tables.discovered_listings.where("eligible IS NULL AND source_site = 'gavelworks'").select(*KEY)
+    key = at_once["discovered_listings"].where("eligible").join(queued, KEY).first()
+    newer = tables.listing_documents.where((F.col(KEY[1]) == key.source_listing_id) & (F.col("status") == 200)).limit(1)
+    newer = newer.withColumns({"fetched_at": F.lit(NOW), "body": F.lit("<html></html>")})
+    newer.write.mode("append").parquet(f"{folder}/listing_documents.parquet")
+    found = Findings(spark, split)
+    before = {name: found.read(name).count() for name in ("documents", "decisions", "items", "classified")}
+    changed = incremental_run(spark, folder, split)
+    assert {name: found.read(name).count() - n for name, n in before.items()} == {"documents": 1, "decisions": 1, "items": 0, "classified": 0}
+    verdict = changed["discovered_listings"].where(F.col(KEY[1]) == key.source_listing_id).first()
+    assert (verdict.eligible, verdict.eligibility_reason) == (False, "listing outside US")
 
 
 def test_run_stopped_before_every_publication_resumes_to_the_same_tables(spark, data_root, tmp_path, monkeypatch):
