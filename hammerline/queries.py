@@ -293,11 +293,13 @@ def attach_documents(spark, data_dir):
 
 
 def eligibility_html(spark, data_dir):
-    return E.eligibility_html(latest_usable(_t(spark, data_dir).listing_documents, SITES), SITES)
+    docs = _t(spark, data_dir).listing_documents.where(F.col("source_site") == SITES.html)
+    return E.eligibility_html(latest_usable(docs, SITES), SITES)
 
 
 def eligibility_json(spark, data_dir):
-    return E.eligibility_json(latest_usable(_t(spark, data_dir).listing_documents, SITES), SITES)
+    docs = _t(spark, data_dir).listing_documents.where(F.col("source_site") == SITES.json)
+    return E.eligibility_json(latest_usable(docs, SITES), SITES)
 
 
 def _all_pending_outcomes(t: Tables) -> DataFrame:

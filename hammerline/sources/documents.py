@@ -11,9 +11,7 @@ from hammerline.config import DEFAULT_SITES, Sites
 from hammerline.functions.text import is_json_object, parse_one_json
 from hammerline.lineage import materialize
 from hammerline.schemas import KEY
-
-# Keys with a time, of a few dozen bytes each, that are sent whole to every executor.
-BROADCAST_KEYS = 200_000
+from hammerline.sources import keyfilter
 
 
 def with_fetch_outcome(docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
@@ -46,20 +44,18 @@ def scan_documents(docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
 def _latest_fetches(docs: DataFrame, counts: Column, keys: Optional[DataFrame], sites: Sites) -> DataFrame:
     """Rows landed at the time of each key's latest fetch for which ``counts`` holds.
 
-    The times come from rows without bodies and are combined before the shuffle, so a
-    key fetched millions of times sends one row per task. Bodies are then read only at
-    those times, and of ``keys`` alone if given: a short list of times goes to the
-    documents; beyond ``BROADCAST_KEYS`` both are shuffled by key and time.
+    Only rows that may belong to ``keys``, if given, are looked at. The times come from rows
+    without bodies and are combined before the shuffle, so a key fetched millions of times
+    sends one row per task. Bodies are then read only at those times: all others are left out
+    where they lie, before anything is shuffled.
     """
-    fetches = with_fetch_outcome(docs, sites)
-    times = fetches.where(counts).groupBy(*KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    if keys is not None:
+        docs = keyfilter.likely_rows(docs, keys, KEY, keyfilter.BROADCAST_KEYS)
+    times = with_fetch_outcome(docs, sites).where(counts).groupBy(*KEY).agg(F.max("fetched_at").alias("fetched_at"))
     if keys is not None:
         times = times.join(keys.select(*KEY), KEY, "left_semi")
-    times = materialize(times)
-    if times.count() <= BROADCAST_KEYS:
-        times = F.broadcast(times)
-    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in (*KEY, "fetched_at")]
-    return with_fetch_outcome(docs.alias("d").join(times.alias("t"), same).select("d.*"), sites)
+    times, at = materialize(times), [*KEY, "fetched_at"]
+    return with_fetch_outcome(keyfilter.likely_rows(docs, times, at, keyfilter.BROADCAST_KEYS).join(times, at, "left_semi"), sites)
 
 
 def latest_usable(docs: DataFrame, sites: Sites = DEFAULT_SITES, keys: Optional[DataFrame] = None) -> DataFrame:

@@ -11,7 +11,7 @@ from hammerline.operators import state as S
 from hammerline.operators import transform as T
 from hammerline.plans import jobs as J
 from hammerline.schemas import KEY, TABLES
-from hammerline.sources import documents
+from hammerline.sources import keyfilter
 from hammerline.sources.documents import latest_fetch_error, latest_usable
 
 NOW = dt.datetime(2026, 7, 1)
@@ -83,14 +83,23 @@ def test_latest_usable_document(spark, monkeypatch):
     docs = spark.createDataFrame(rows, DOCS)
     expected = {"refetched": '{"a":2}', "tied": '{"b":1}', "hot": '{"n":27}'}
     keys = spark.createDataFrame([("bidhaven", "tied"), ("bidhaven", "failed")], "source_site string, source_listing_id string")
-    for most_broadcast in (documents.BROADCAST_KEYS, 0):
-        monkeypatch.setattr(documents, "BROADCAST_KEYS", most_broadcast)
+    for most_broadcast in (keyfilter.BROADCAST_KEYS, 0):
+        monkeypatch.setattr(keyfilter, "BROADCAST_KEYS", most_broadcast)
         assert {r.source_listing_id: r.document for r in latest_usable(docs).collect()} == expected
         assert {r.source_listing_id: r.document for r in latest_usable(docs, keys=keys).collect()} == {"tied": '{"b":1}'}
     errors = {r.source_listing_id: r.fetch_error for r in latest_fetch_error(docs).collect()}
     assert errors == {"refetched": "http 500", "tied": "invalid json", "failed": "timeout", "Tied": "not an object", "hot": None}
 
 
+def test_key_filter_loses_nothing_and_lets_little_through(spark):
+    rows = spark.range(200_000).selectExpr("'s' AS source_site", "cast(id AS string) AS source_listing_id", "id")
+    keys = rows.where("id % 4 = 0")
+    for most_broadcast in (0, 1_000_000):
+        kept = keyfilter.likely_rows(rows, keys, KEY, most_broadcast)
+        assert kept.columns == rows.columns
+        assert kept.where("id % 4 = 0").count() == 50_000 and kept.count() < 50_500
+
+
 def test_ingest_then_transform(spark):
     old = dt.datetime(2026, 1, 1)
 
