@@ -65,6 +65,7 @@ class IngestResult:
     discovered: DataFrame
     summary: DataFrame
     quarantine: DataFrame
+    documents: DataFrame
 
 
 def ingest_outcomes(selected: DataFrame, docs: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
@@ -144,19 +145,26 @@ def ingest_plan(
     batch_size: Optional[int] = None,
     sites: Sites = DEFAULT_SITES,
     payload_col: Optional[str] = None,
+    part: Optional[str] = None,
 ) -> IngestResult:
-    """Screen one site's queued listings and store accepted documents."""
+    """Screen one site's queued listings and store accepted documents.
+
+    With ``part``, the documents are kept apart under that name: ``raw`` holds the names of
+    such parts in ``payload_col``, and the result's ``documents`` are to be written as this one.
+    """
+    docs = docs.where(F.col("source_site") == source_site)
     payload_col = payload_col or ("raw_html" if source_site == sites.html else "raw_json")
     selected = S.queued_discovered(discovered, source_site)
     if batch_size is not None:
         selected = S.pending_discovered(discovered, source_site, batch_size)
     outcomes = materialize(ingest_outcomes(selected, docs, sites))
-    return ingest_from_outcomes(outcomes, discovered, docs, raw, now, sites, payload_col)
+    return ingest_from_outcomes(outcomes, discovered, docs, raw, now, sites, payload_col, part)
 
 
-def ingest_from_outcomes(outcomes, discovered, docs, raw, now, sites, payload_col) -> IngestResult:
+def ingest_from_outcomes(outcomes, discovered, docs, raw, now, sites, payload_col, part=None) -> IngestResult:
     accepted = outcomes.where(F.col("outcome") == "accepted")
-    new_raw = S.upsert_raw(raw, raw_batch(accepted, sites), now, payload_col)
+    batch = raw_batch(accepted, sites)
+    new_raw = S.upsert_raw(raw, batch if part is None else batch.withColumn("payload", F.lit(part)), now, payload_col)
     verdicts = outcomes.where(F.col("outcome") != "scrape_failed").select(*KEY, "eligible", "reason")
     handled = S.mark_handled(discovered, verdicts)
     new_disc = S.mark_ingested(handled, accepted.select(*KEY), now)
@@ -169,6 +177,7 @@ def ingest_from_outcomes(outcomes, discovered, docs, raw, now, sites, payload_co
         new_disc,
         ingest_summary_of(outcomes, sites),
         scrape_quarantine(outcomes, docs, sites),
+        accepted.select(*KEY, "document"),
     )
 
 

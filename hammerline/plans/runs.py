@@ -8,9 +8,9 @@ system where every new table state is written (see :class:`Workspace`).
 from __future__ import annotations
 
 import datetime as dt
-from typing import Optional
+from typing import Callable, Optional
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hammerline.config import DEFAULT_SITES, Sites, prepare_session
@@ -18,6 +18,7 @@ from hammerline.lineage import materialize
 from hammerline.operators import discovery as D
 from hammerline.operators import state as S
 from hammerline.plans import jobs as J
+from hammerline.plans.stored import StoredDocuments
 from hammerline.plans.workspace import Workspace
 from hammerline.schemas import KEY
 from hammerline.sources.tables import Tables
@@ -26,11 +27,14 @@ from hammerline.sources.tables import Tables
 class State:
     """The current four state tables of a job, starting from the snapshots."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, sites: Sites = DEFAULT_SITES):
         self.discovered = tables.discovered_listings
         self.raw_html = tables.raw_listing_html
         self.raw_json = tables.raw_listing_json
         self.listings = tables.listings
+        self.stored = {
+            sites.html: StoredDocuments(self.raw_html, "raw_html"), sites.json: StoredDocuments(self.raw_json, "raw_json")
+        }
 
     def continue_from(self, ws: Workspace, sites: Sites) -> None:
         """Take the tables that a finished daily run left in its workspace."""
@@ -39,27 +43,9 @@ class State:
             raise ValueError(f"the run in {ws.root} has not finished; resume it first")
         self.discovered = ws.read(f"ingest-{sites.both[-1]}", "discovered_listings")
         for site in sites.both:
-            raw = ws.read(f"ingest-{site}", _raw_name(site, sites))
-            self.set_raw(site, sites, S.with_flags(raw, ws.read(f"transform-{site}", "raw_flags")))
+            self.stored[site].keys = ws.read(f"transform-{site}", "stored_keys")
         self.listings = ws.read(last, "listings")
 
-    def raw(self, site: str, sites: Sites):
-        return self.raw_html if site == sites.html else self.raw_json
-
-    def set_raw(self, site: str, sites: Sites, df: DataFrame):
-        if site == sites.html:
-            self.raw_html = df
-        else:
-            self.raw_json = df
-
-
-def _payload(site: str, sites: Sites) -> str:
-    return "raw_html" if site == sites.html else "raw_json"
-
-
-def _raw_name(site: str, sites: Sites) -> str:
-    return "raw_listing_html" if site == sites.html else "raw_listing_json"
-
 
 # ---------------------------------------------------------------- stage runners
 
@@ -74,43 +60,47 @@ def discover_stage(ws, stage, tables, state, site, run_id, now, max_candidates,
 
 
 def ingest_stage(ws, stage, tables, state, site, now, batch_size, sites):
-    raw_name = _raw_name(site, sites)
+    stored = state.stored[site]
 
     def build():
-        r = J.ingest_plan(state.discovered, tables.listing_documents, state.raw(site, sites), site, now, batch_size, sites)
+        part = stored.part_name(ws, stage)
+        r = J.ingest_plan(state.discovered, tables.listing_documents, stored.keys, site, now, batch_size, sites, "part", part)
         return {
-            raw_name: r.raw,
+            "documents": r.documents,
+            "stored_keys": r.raw,
             "discovered_listings": r.discovered,
             "ingest_outcomes": r.outcomes,
             "ingest_summary": r.summary,
             "quarantine": r.quarantine,
         }
 
-    # documents are written before the verdicts that point at them
+    # documents are written before the keys and verdicts that point at them
     out = ws.run_stage(
-        stage, build, [raw_name, "discovered_listings", "ingest_outcomes", "ingest_summary", "quarantine"]
+        stage, build, ["documents", "stored_keys", "discovered_listings", "ingest_outcomes", "ingest_summary", "quarantine"]
     )
-    state.set_raw(site, sites, out[raw_name])
+    stored.keys = out["stored_keys"]
     state.discovered = out["discovered_listings"]
     return out
 
 
 def transform_stage(ws, stage, state, site, now, batch_size, sites):
+    stored = state.stored[site]
+
     def build():
-        r = J.transform_plan(state.raw(site, sites), state.listings, site, now, batch_size, sites)
+        queued = stored.rows(stored.keys.where(~F.col("processed")))
+        r = J.transform_plan(queued, state.listings, site, now, batch_size, sites)
         return {
             "listings": r.listings,
-            "raw_flags": S.raw_flags(r.raw),
+            "stored_keys": S.mark_processed(stored.keys, r.outcomes.where("outcome = 'loaded'")),
             "transform_outcomes": r.outcomes,
             "transform_summary": r.summary,
             "quarantine": r.quarantine,
         }
 
-    # listings are written before the processed flags that depend on them; the stored
-    # documents do not change, so only the flags are written anew
-    out = ws.run_stage(stage, build, ["listings", "raw_flags", "transform_outcomes", "transform_summary", "quarantine"])
+    # listings are written before the processed flags that depend on them
+    out = ws.run_stage(stage, build, ["listings", "stored_keys", "transform_outcomes", "transform_summary", "quarantine"])
     state.listings = out["listings"]
-    state.set_raw(site, sites, S.with_flags(state.raw(site, sites), out["raw_flags"]))
+    stored.keys = out["stored_keys"]
     return out
 
 
@@ -204,9 +194,9 @@ def backfill_plan(feed_pages: DataFrame, discovered: DataFrame, sites: Sites = D
     return backfill_from(materialize(D.apply_cutoff(D.feed_rows(feed_pages, sites), None)), feed_pages, discovered)
 
 
-def backfill_from(cut: DataFrame, feed_pages: DataFrame, discovered: DataFrame):
+def backfill_from(cut: DataFrame, feed_pages: DataFrame, discovered: DataFrame, written_at: Callable[[Column], Column] = lambda t: t):
     """The same from items already classified. Of ``feed_pages`` only runs, landing times and
-    scrape dates are read."""
+    scrape dates are read. ``written_at`` gives the time to write for a run's first landing."""
     runs = D.run_starts(feed_pages)
     sizes = cut.groupBy(*D.RUN).agg(F.max("ordinal").alias("_n"))
     before = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -226,8 +216,8 @@ def backfill_from(cut: DataFrame, feed_pages: DataFrame, discovered: DataFrame):
         F.col("last.title").alias("title"),
         F.col("last.auction_end_date").alias("auction_end_date"),
         "order",
-        F.col("last.run_started_at").alias("seen_at"),
-        F.col("first.run_started_at").alias("first_seen_at"),
+        written_at(F.col("last.run_started_at")).alias("seen_at"),
+        written_at(F.col("first.run_started_at")).alias("first_seen_at"),
         F.col("first.run_id").alias("first_run_id"),
     )
     state = D.merge_discovered(discovered, batch.drop("first_run_id"), F.lit(None)).select(*S.DISCOVERED_COLUMNS)

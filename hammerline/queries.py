@@ -26,6 +26,7 @@ from hammerline.functions import page_rules as P
 from hammerline.functions.models import model_family
 from hammerline.functions.text import with_link_id
 from hammerline.lineage import materialize
+from hammerline.plans import catch_up as CU
 from hammerline.plans import jobs as J
 from hammerline.plans import keyed as K
 from hammerline.plans import runs as RUNS
@@ -37,6 +38,7 @@ from hammerline.streaming import incremental as INC
 
 SITES = DEFAULT_SITES
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+SNAPSHOT_DAY = dt.date(2026, 3, 1)
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -383,6 +385,11 @@ def resume_interrupted_run(spark, data_dir):
     return RUNS.daily_run(spark, data_dir, workspace(spark, f"resumable_run-{day}"), day, NOW)
 
 
+def catch_up_daily_runs(spark, data_dir):
+    """All days since the snapshots were taken."""
+    return CU.catch_up_daily_runs(spark, data_dir, workspace(spark, "catch_up_daily_runs"), SNAPSHOT_DAY)
+
+
 def repair_stranded_listings(spark, data_dir):
     return K.repair_stranded_listings(spark, data_dir, workspace(spark, "repair_stranded_listings"), NOW)
 

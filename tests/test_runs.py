@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hammerline import queries as Q
 from hammerline.analytics.price_model import accuracy_by_family
+from hammerline.config import DEFAULT_SITES
 from hammerline.plans import jobs as J
 from hammerline.plans import keyed as K
 from hammerline.plans import runs
@@ -88,6 +89,19 @@ def test_run_stopped_before_every_publication_resumes_to_the_same_tables(spark,
     assert rows(resumed) == whole
     monkeypatch.undo()
 
+    # An ingest writes the documents it accepts and no others; readers see one row per key.
+    ws, tables = Workspace(spark, str(tmp_path / "whole")), Tables(spark, source)
+    state = runs.State(tables)
+    state.continue_from(ws, DEFAULT_SITES)
+    for site, name in zip(DEFAULT_SITES.both, ("raw_html", "raw_json")):
+        accepted = ws.read(f"ingest-{site}", "ingest_outcomes").where("raw_stored").select(*KEY)
+        written = ws.read(f"ingest-{site}", "documents")
+        assert rows(written.select(*KEY)) == rows(accepted)
+        stored, before = state.stored[site].rows(), getattr(tables, f"raw_listing_{name[4:]}")
+        assert rows(stored.select(*KEY)) == rows(before.select(*KEY).union(accepted).distinct())
+        assert rows(stored.join(accepted, KEY).select(*KEY, F.col(name).alias("document"))) == rows(written)
+        assert rows(stored.join(accepted, KEY, "left_anti").select("id", *KEY, name)) == rows(before.join(accepted, KEY, "left_anti").select("id", *KEY, name))
+
     # The next day finds nothing left to load, and keeps what this one loaded.
     later = runs.daily_run(spark, source, str(tmp_path / "next"), dt.date(2030, 1, 1), NOW, previous=str(tmp_path / "whole"))
     assert rows(later) == whole
