@@ -156,6 +156,7 @@ def daily_run(
     max_candidates: Optional[int] = None,
     sites: Sites = DEFAULT_SITES,
     previous: Optional[str] = None,
+    until: Optional[str] = None,
 ) -> DataFrame:
     """Discover the day's runs, ingest both queues, transform both queues.
 
@@ -164,7 +165,8 @@ def daily_run(
 
     Every stage publishes its tables only when complete, so rerunning after a
     stop at any point resumes at the first unpublished stage and ends with the
-    same tables as an uninterrupted run. Returns the final listings table.
+    same tables as an uninterrupted run. ``until`` names a stage to stop after.
+    Returns the final listings table.
     """
     prepare_session(spark)
     tables, ws = Tables(spark, data_dir), Workspace(spark, workspace)
@@ -175,6 +177,8 @@ def daily_run(
         discover_stage(ws, f"{i:04d}-discover-{site}-{run_id}", tables, state, site, run_id, now, max_candidates, sites)
     for site in sites.both:
         ingest_stage(ws, f"ingest-{site}", tables, state, site, now, None, sites)
+        if until == f"ingest-{site}":
+            return state.listings
     for site in sites.both:
         transform_stage(ws, f"transform-{site}", state, site, now, None, sites)
     return state.listings

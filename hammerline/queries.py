@@ -379,10 +379,11 @@ def daily_run(spark, data_dir):
 
 
 def resume_interrupted_run(spark, data_dir):
-    """The daily run, resumed from whatever stages an earlier attempt published."""
-    t = _t(spark, data_dir)
-    day = latest_scrape_date(t.feed_pages)
-    return RUNS.daily_run(spark, data_dir, workspace(spark, f"resumable_run-{day}"), day, NOW)
+    """A daily run that ends after its first ingest, then resumed in the same folder."""
+    day = latest_scrape_date(_t(spark, data_dir).feed_pages)
+    folder = workspace(spark, f"resumed_run-{day}")
+    RUNS.daily_run(spark, data_dir, folder, day, NOW, until=f"ingest-{SITES.html}")
+    return RUNS.daily_run(spark, data_dir, folder, day, NOW)
 
 
 def catch_up_daily_runs(spark, data_dir):
