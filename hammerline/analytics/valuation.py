@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hammerline.functions.models import MODEL_RULES, model_family
 from hammerline.functions.text import fold
+from hammerline.lineage import materialize
 from hammerline.schemas import KEY
 
 
@@ -78,6 +79,7 @@ def unsold_listing_values(listings: DataFrame, years: int = 3, days: int = 365,
         model != "", F.struct(fold(F.col("make")).alias("make"), model.alias("model"))
     )
     cars = listings.select(*KEY, family.alias("model_family"), "make", "model_raw", "year", F.unix_date("auction_end_date").alias("day"), "sale_price", "sold")
+    cars = materialize(cars)  # the family's rules run once, not wherever the model is used
     cars = cars.withColumn("car", F.to_json(F.struct(F.col("model_family").isNotNull(), named)))
     cars = cars.withColumn("car", F.when(named.isNotNull(), F.col("car"))).drop("make", "model_raw")
 
