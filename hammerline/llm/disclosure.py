@@ -30,7 +30,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[\p{L}\p{N}]{3,}+"
 KINDS = ("email", "ip", "card", "phone", "term")
 _SPAN = "array<struct<start:int,end:int,value:string>>"
-# Parts that the places of one term are dealt out to, so that a frequent term is not one task's.
+# Parts that the places of one term or value are dealt out to, so that a frequent one is not one task's.
 _PARTS = 16
 
 
@@ -147,22 +147,39 @@ def revealing_terms(docs: DataFrame, found: DataFrame, rule: Disclosure) -> Data
 
     ``docs`` has the columns ``doc, text`` of the whole corpus, ``found`` each document with
     protected values once: ``doc, spans, terms, copies`` with the keys of its terms and the
-    number of its rows.
+    number of its rows. Values found in the same documents are judged as one. Documents with
+    the same smallest key are taken for copies of one text: alone, they don't show that a term
+    reveals anything about the documents that have it without the value.
     """
     values = found.select("doc", "copies", F.explode(F.array_distinct(F.transform("spans", lambda one: F.lower(one["value"])))).alias("value"))
-    holding = values.groupBy("value").agg(F.sum("copies").alias("holding"), F.count(F.lit(1)).alias("docs"))
-    holding = holding.where(F.col("docs") >= rule.support).drop("docs")
-    pairs = values.join(holding, "value").join(found.select("doc", "terms"), "doc").select("value", "holding", "copies", F.explode("terms").alias("key"))
-    together = pairs.groupBy("value", "holding", "key").agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("docs"))
+    same = [F.bit_xor(F.xxhash64("doc", F.lit(seed))).alias(f"set{seed}") for seed in (0, 1)]
+    holding = values.groupBy("value").agg(F.sum("copies").alias("holding"), F.count(F.lit(1)).alias("docs"), *same)
+    holding = holding.where(F.col("docs") >= rule.support).groupBy("set0", "set1", "docs", "holding").agg(F.min("value").alias("value"))
+    held = values.withColumn("part", _part(F.col("doc"))).join(_dealt(holding.select("value", "holding")), ["value", "part"])
+    texts = found.select("doc", "terms", F.array_min("terms").alias("text"))
+    pairs = held.join(texts, "doc").select("value", "holding", "copies", "text", F.explode("terms").alias("key"))
+    together = pairs.groupBy("value", "holding", "key").agg(
+        F.sum("copies").alias("together"), F.count(F.lit(1)).alias("docs"), (F.min("text") < F.max("text")).alias("independent")
+    )
     # How many documents have each term, from every document of the corpus.
     having = docs.select(F.explode(_term_keys(_outside(F.col("text")))).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("having"))
     total = docs.count()
     # PMI / information = 1 + log(together / having) / log(total / holding)
     share = 1 + F.log(F.col("together") / F.col("having")) / F.log(F.lit(float(total + 1)) / F.col("holding"))
-    judged = together.where(F.col("docs") >= rule.support).join(having, "key").select("key", share.alias("share"))
+    judged = together.where(F.col("docs") >= rule.support).join(having, "key").where("independent OR together = having")
+    judged = judged.select("key", share.alias("share"))
     return judged.where(F.col("share") >= rule.generalise).groupBy("key").agg(F.max("share").alias("share"))
 
 
+def _part(doc: Column) -> Column:
+    return F.pmod(doc["text_key"], F.lit(_PARTS)).cast("int")
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Each row once for every part, to meet documents that are dealt out by :func:`_part`."""
+    return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+
+
 def _placed(text: Column, shares: Column) -> Column:
     """Spans of the terms whose keys are in ``shares``. Only these are gathered, so that a long
     text with few of them takes time in proportion to its length."""
@@ -190,9 +207,7 @@ def places(docs: DataFrame, terms: DataFrame) -> DataFrame:
     ``docs`` has the columns ``doc, text``, ``terms`` has ``key, share``.
     """
     every = docs.select("doc", F.explode(_term_keys(_outside(F.col("text")))).alias("key"))
-    part = F.pmod(F.col("doc.text_key"), F.lit(_PARTS)).cast("int")
-    dealt = terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
-    having = _likely(every, "key", terms).withColumn("part", part).join(dealt, ["key", "part"])
+    having = _likely(every, "key", terms).withColumn("part", _part(F.col("doc"))).join(_dealt(terms), ["key", "part"])
     having = materialize(having.groupBy("doc").agg(F.map_from_entries(F.collect_set(F.struct("key", "share"))).alias("shares")))
     texts = _likely(docs.withColumn("text_key", F.col("doc.text_key")), "text_key", having.select("doc.text_key"))
     return texts.join(having, "doc").select("doc", let(_outside(F.col("text")), lambda t: _placed(t, F.col("shares"))).alias("spans")).dropDuplicates(["doc"])

@@ -5,6 +5,8 @@ Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +68,13 @@ def text_measures(text: Column) -> Column:
     return let(F.coalesce(text, F.lit("")), measures)
 
 
-def host_rates(verdicts: DataFrame, strictness: float = 0.5) -> DataFrame:
+def host_rates(verdicts: DataFrame, excess: float = 3.0, certainty: float = 0.95) -> DataFrame:
     """Failure rate of each host, shrunk towards all hosts': ``host, n_docs, n_failed,
     host_rate, host_failed``.
 
     The hosts' own rates give a beta prior by their mean and variance, so a host with few
-    documents is judged mostly by what is usual. A host fails if its rate is above
-    ``strictness``.
+    documents is judged mostly by what is usual. A host fails if, with a probability of
+    ``certainty``, the odds that a text of it fails are over ``excess`` times the usual ones.
     """
     hosts = materialize(
         verdicts.groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
@@ -87,17 +89,22 @@ def host_rates(verdicts: DataFrame, strictness: float = 0.5) -> DataFrame:
     between = max((usual["variance"] or 0.0) - mean * (1 - mean) * (usual["inverse"] or 0.0), 1e-6)
     weight = max(mean * (1 - mean) / between - 1, 1.0)
     shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
-    return hosts.select("host", "n_docs", "n_failed", shrunk.alias("host_rate"), (shrunk > strictness).alias("host_failed"))
+    # The rate's distribution is close to normal where there are enough documents to fail a host.
+    deviation = F.sqrt(shrunk * (1 - shrunk) / (F.col("n_docs") + weight + 1))
+    surely = shrunk - NormalDist().inv_cdf(certainty) * deviation
+    limit = excess * mean / (1 - mean + excess * mean)
+    return hosts.select("host", "n_docs", "n_failed", shrunk.alias("host_rate"), (surely > limit).alias("host_failed"))
 
 
 def quality_verdicts(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", strictness: float = 0.5
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", excess: float = 3.0, certainty: float = 0.95
 ) -> DataFrame:
     """Judge every document by its own text and by its host.
 
     Returns one row per row of ``docs``: ``doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, host, host_rate, kept``. A text fails with fewer
-    than ten words, or with over a fifth of its words in repeated windows of five. Null text
+    than ten words, or with over a fifth of its words in repeated windows of five; a host as
+    :func:`host_rates` says, and then none of its documents is kept. Null text
     counts as empty and fails; documents without a host are judged as one host; repeated rows
     are judged alike. Other columns are not read.
     """
@@ -106,7 +113,7 @@ def quality_verdicts(
     ).select("doc_id", "host", "m.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     verdicts = materialize(measured.withColumn("base_failed", failed))
-    rates = host_rates(verdicts, strictness).select(F.col("host").alias("_host"), "host_rate", "host_failed")
+    rates = host_rates(verdicts, excess, certainty).select(F.col("host").alias("_host"), "host_rate", "host_failed")
     return verdicts.join(rates, F.col("host") == F.col("_host")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "host", "host_rate"),
         (~F.col("base_failed") & ~F.col("host_failed")).alias("kept"),

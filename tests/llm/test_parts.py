@@ -16,11 +16,11 @@ from hammerline.llm.chat import ChatTemplate, escaped, format_conversations, une
 from hammerline.llm.chunked_bpe import ChunkedEncoder
 from hammerline.llm.components import connected_components
 from hammerline.llm.disclosure import Disclosure, personal_data, without_personal_data
-from hammerline.llm.host_quality import host_rates
+from hammerline.llm.host_quality import host_rates, quality_verdicts
 from hammerline.llm.near_dups import links_within, min_hashes, odd_sketches, shingle_sets
 from hammerline.llm.packing import pack_lengths
 from hammerline.llm.tokens import default_vocabulary, encoder
-from hammerline.llm.toxicity import without_toxic
+from hammerline.llm.toxicity import toxic_severity, without_toxic
 
 PIECES = ["don't", "a", "bc", "  ", "\n", "é", "中文", "12", "!!", "'s", "x y", "​", "'ll'", "<|endoftext|>", "word " * 90]
 
@@ -166,6 +166,8 @@ def test_revealing_terms_are_hidden_wherever_they_stand(spark):
     gap = "the house stands at the corner " * 5
     rows = [(i, f"zorblatt {gap} zed@mail.example {gap} Zorblatt") for i in range(3)] + [(3, f"{gap} zorblatt")]
     rows += [(10 + i, gap) for i in range(60)]
+    # The first three are copies of one text, so it takes other ones to show what the name reveals.
+    rows += [(80 + i, f"{word} {word}s zorblatt zed@mail.example") for i, word in enumerate(["quince", "medlar", "sorrel", "tansy"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     for table in (docs, docs.union(docs)):
         clean = {row.doc_id: row.text for row in without_personal_data(table).collect()}
@@ -173,6 +175,22 @@ def test_revealing_terms_are_hidden_wherever_they_stand(spark):
         assert clean[3] == f"{gap} [WORD]" and clean[10] == gap
 
 
+def test_copies_alone_do_not_show_that_a_term_reveals_anything(spark):
+    # Names and addresses are made up for this test.
+    rows = [(i, "the old mill zorblatt zed@mail.example 10.1.2.3") for i in range(3)] + [(3, "zorblatt rises over another valley")]
+    rows += [(10 + i, "the old mill and another valley") for i in range(60)]
+    clean = {row.doc_id: row.text for row in without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[3] == rows[3][1] and clean[0] == "the old mill zorblatt [EMAIL] [IP]"
+
+
+def test_a_text_with_many_values_and_terms(spark):
+    # Addresses and words are made up for this test. Every value is in the same two documents.
+    text = " ".join(f"word{i} user{i}@mail.example" for i in range(2000))
+    rows = [(1, text), (2, text + " end")] + [(10 + i, "something else") for i in range(20)]
+    found = {row.doc_id: row.spans for row in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [[sum(span.kind == kind for span in found[1]) for kind in (0, 4)]] == [[2000, 2000]] and set(found) == {1, 2}
+
+
 def test_a_phone_number_with_a_bracket_after_each_digit_is_found(spark):
     docs = spark.createDataFrame([(1, "call +1(2)3(4)5(6)7(8)9 now")], "doc_id long, text string")  # made up for this test
     assert without_personal_data(docs).first().text == "call [PHONE] now"
@@ -186,6 +204,14 @@ def test_few_documents_are_judged_by_what_is_usual(spark):
     assert not found["new"].host_failed
 
 
+def test_a_failed_host_loses_its_passing_documents(spark):
+    good, bad = "one two three four five six seven eight nine ten", "too short"
+    rows = [(100 * h + i, bad if i % (2 if h == 7 else 20) == 0 else good, f"host{h}") for h in range(20) for i in range(100)]
+    rows += [(5000, bad, "new"), (5001, good, "new")]
+    kept = {row.doc_id for row in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("kept").collect()}
+    assert kept == {number for number, text, host in rows if text == good and host != "host7"}
+
+
 def test_toxic_documents_are_found_in_unseen_rows(spark):
     rng = random.Random(9)
     plain = ["".join(rng.choice("aeioubcdlmnrst") for _ in range(rng.randrange(2, 8))) for _ in range(800)]
@@ -205,3 +231,19 @@ def test_toxic_documents_are_found_in_unseen_rows(spark):
 
 def test_checks_used_here():
     assert luhn("4539578763621486") and not luhn("4539578763621487") and crc([1]) == 2583214201
+
+
+def test_severity_rises_with_the_share_of_toxic_terms(spark):
+    rng = random.Random(4)
+    plain = ["".join(rng.choice("aeioubcdlmnrst") for _ in range(rng.randrange(2, 8))) for _ in range(800)]
+    rude = ["vexling", "vexlings", "grobbat", "snarfle", "drubbish"]  # made up for this test
+    rows = []
+    for i in range(1500):
+        words, terms = rng.choices(plain, k=80), [0, 0, 0, 2, 16][i % 5]
+        words[: 4 * terms : 4] = rng.choices(rude, k=terms)
+        rows.append((i, " ".join(words), terms))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, terms int")
+    graded = toxic_severity(docs, docs.where("doc_id < 1000").select("doc_id", (F.col("terms") > 0).cast("int").alias("toxic")))
+    unseen = graded.where("doc_id >= 1000").join(docs, "doc_id").groupBy("terms").agg(F.avg("severity"), F.min("severity"), F.max("severity")).orderBy("terms")
+    none, few, many = (row[1:] for row in unseen.collect())
+    assert none[0] < 0.3 < few[0] < many[0] - 0.3 and few[2] < many[0]
