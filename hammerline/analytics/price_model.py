@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from hammerline.functions.models import model_family
 from hammerline.functions.text import fold
+from hammerline.lineage import materialize
+from hammerline.operators.medians import medians
 from hammerline.schemas import KEY
 
 HOLDOUT_BUCKETS = 5  # one bucket in five is held out
@@ -73,13 +75,15 @@ def accuracy_by_family(listings: DataFrame) -> DataFrame:
     ``baseline_error`` is the error of always answering the median training price;
     a model worth using stays below it. Both are null for families without held-out sales.
     """
-    sales = _scored(model_inputs(listings).where("has_price"))
-    typical = sales.where(~F.col("held_out")).agg(F.median("sale_price")).first()[0]
-    error = lambda estimate: F.median(F.when(F.col("held_out"), F.abs(estimate - F.col("sale_price")) / F.col("sale_price")))
-    return sales.groupBy(F.when(F.col("family") == NO_FAMILY, "other").otherwise(F.col("family")).alias("model_family")).agg(
-        F.count(F.lit(1)).alias("sold_listings"),
-        F.count_if(~F.col("held_out")).alias("trained_on"),
-        F.count_if("held_out").alias("held_out"),
-        error(F.col("estimate")).alias("median_error"),
-        error(F.lit(typical).cast("double")).alias("baseline_error"),
+    family = F.when(F.col("family") == NO_FAMILY, "other").otherwise(F.col("family")).alias("model_family")
+    sales = materialize(_scored(model_inputs(listings).where("has_price")).select(family, "held_out", "sale_price", "estimate"))
+    typical = medians(sales.where(~F.col("held_out")).withColumn("all", F.lit(0)), ["all"], "sale_price").first()
+    estimates = {"median_error": F.col("estimate"), "baseline_error": F.lit(typical and typical["median"]).cast("double")}
+    error = lambda estimate: F.abs(estimate - F.col("sale_price")) / F.col("sale_price")
+    errors = F.explode(F.array(*(F.struct(F.lit(name).alias("kind"), error(e).alias("error")) for name, e in estimates.items())))
+    errors = medians(sales.where("held_out").select("model_family", errors.alias("e")).select("model_family", "e.*"), ["model_family", "kind"], "error")
+    counts = sales.groupBy("model_family").agg(
+        F.count(F.lit(1)).alias("sold_listings"), F.count_if(~F.col("held_out")).alias("trained_on"), F.count_if("held_out").alias("held_out")
     )
+    by_family = errors.groupBy("model_family").agg(*(F.max(F.when(F.col("kind") == name, F.col("median"))).alias(name) for name in estimates))
+    return counts.join(by_family, "model_family", "left")

@@ -29,6 +29,7 @@ from hammerline.functions.text import (
     whole_number,
     with_link_id,
 )
+from hammerline.operators.ordering import totals_before
 from hammerline.schemas import KEY
 from hammerline.sources.feeds import feed_item_variants
 
@@ -357,18 +358,17 @@ def _ts(now) -> Column:
 
 # ---------------------------------------------------------------- runs
 
-def run_starts(feed_pages: DataFrame) -> DataFrame:
-    """Each run's first landing time and its place in arrival order.
+def run_order(feed_pages: DataFrame, cut: DataFrame) -> DataFrame:
+    """Each run's first landing time, its place in arrival order and the items before it.
 
-    One row per run; ``run_seq`` orders runs by (first fetched_at, run_id).
-    The window spans the run table only (one small row per run).
+    One row per run: ``source_site, run_id, run_started_at, run_seq, items_before``. Runs
+    arrive by (first fetched_at, run_id); ``cut`` has their classified items.
     """
-    runs = feed_pages.groupBy(*RUN).agg(
-        F.min("fetched_at").alias("run_started_at"),
-        F.first("scrape_date", ignorenulls=True).alias("run_scrape_date"),
-    )
-    order = Window.orderBy("run_started_at", "run_id", "source_site")
-    return runs.select("*", F.row_number().over(order).alias("run_seq"))
+    runs = feed_pages.groupBy(*RUN).agg(F.min("fetched_at").alias("run_started_at"))
+    sizes = cut.groupBy(*RUN).agg(F.max("ordinal").alias("_items"))
+    order = [F.col(name) for name in ("run_started_at", "run_id", "source_site")]
+    totals = {"run_seq": F.lit(1), "items_before": F.coalesce("_items", F.lit(0))}
+    return totals_before(runs.join(sizes, RUN, "left"), order, totals).drop("_items")
 
 
 def discovery_counts(cut: DataFrame, snapshot: DataFrame, feed_pages: DataFrame) -> DataFrame:
@@ -423,16 +423,11 @@ def assign_ids(
     """
     cut = materialize(apply_cutoff(feed_rows(feed_pages, sites), None))
     ok = cut.where(F.col("state") == "ok")
-    runs = run_starts(feed_pages)
-    sizes = cut.groupBy(*RUN).agg(F.max("ordinal").alias("_n"))
-    order = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.join(sizes, RUN, "left").select(
-        *RUN, F.coalesce(F.sum(F.coalesce("_n", F.lit(0))).over(order), F.lit(0)).alias("_offset")
-    )
+    runs = run_order(feed_pages, cut).select(*RUN, "items_before")
     firsts = (
-        ok.join(offsets, RUN)
+        ok.join(runs, RUN)
         .groupBy(*KEY)
-        .agg(F.min(F.col("_offset") + F.col("ordinal")).alias("_arrival"))
+        .agg(F.min(F.col("items_before") + F.col("ordinal")).alias("_arrival"))
     )
     base = max_id(discovered)
     existing = discovered.select(*KEY, "id").withColumn("_old", F.lit(True))

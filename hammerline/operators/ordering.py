@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Optional, Sequence
+from typing import Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,24 @@ def consecutive_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "ra
     )
 
 
+def totals_before(df: DataFrame, order: Sequence[Column], totals: Mapping[str, Column]) -> DataFrame:
+    """Add, for each name in ``totals``, the sum of its column over all rows earlier in ``order``.
+
+    Rows are added up within each range-sorted partition, and one row per partition gives
+    what lies before it.
+    """
+    values = {f"_value{k}": value.cast("long") for k, value in enumerate(totals.values())}
+    s = materialize(df.withColumns(values).orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    s = s.withColumn("_pid", F.shiftright("_mid", 33))
+    parts = s.groupBy("_pid").agg(*(F.sum(name).alias(name) for name in values))
+    sums = lambda window: (F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) for name in values)
+    parts = parts.select("_pid", *(total.alias(f"_part{k}") for k, total in enumerate(sums(Window.orderBy("_pid")))))
+    inner = sums(Window.partitionBy("_pid").orderBy("_mid"))
+    return s.join(F.broadcast(parts), "_pid").select(
+        *df.columns, *((F.col(f"_part{k}") + total).alias(name) for k, (name, total) in enumerate(zip(totals, inner)))
+    )
+
+
 def top_rows(
     df: DataFrame, order: Sequence[Column], limit: Optional[int], rank_col: str = "rank"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Callable, Optional
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerline.config import DEFAULT_SITES, Sites, prepare_session
@@ -201,18 +201,12 @@ def backfill_plan(feed_pages: DataFrame, discovered: DataFrame, sites: Sites = D
 def backfill_from(cut: DataFrame, feed_pages: DataFrame, discovered: DataFrame, written_at: Callable[[Column], Column] = lambda t: t):
     """The same from items already classified. Of ``feed_pages`` only runs, landing times and
     scrape dates are read. ``written_at`` gives the time to write for a run's first landing."""
-    runs = D.run_starts(feed_pages)
-    sizes = cut.groupBy(*D.RUN).agg(F.max("ordinal").alias("_n"))
-    before = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.join(sizes, D.RUN, "left").select(
-        *D.RUN, "run_started_at", "run_seq",
-        F.coalesce(F.sum(F.coalesce("_n", F.lit(0))).over(before), F.lit(0)).alias("_offset"),
-    )
+    runs = D.run_order(feed_pages, cut)
     saves = cut.where(F.col("outcome") == "save").join(runs, D.RUN)
     per_key = saves.groupBy(*KEY).agg(
         F.max(F.struct("run_seq", "page", "pos", "url", "title", "auction_end_date", "run_started_at")).alias("last"),
         F.min(F.struct("run_seq", "run_started_at", "run_id")).alias("first"),
-        F.min(F.col("_offset") + F.col("ordinal")).alias("order"),
+        F.min(F.col("items_before") + F.col("ordinal")).alias("order"),
     )
     batch = per_key.select(
         *KEY,
