@@ -50,6 +50,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Pages go to Python in batches of few bytes, so a worker's memory does not grow with the table.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
