@@ -49,11 +49,15 @@ def discover_plan(
     batch = D.latest_per_key_from(cut)
     new_state = D.upsert_discovered(discovered, batch, now).select(*S.DISCOVERED_COLUMNS)
     summary = D.discovery_counts(cut, discovered, pages)
-    failures = cut.where(F.col("outcome").isin("malformed", "date_missing")).select(
+    return DiscoveryResult(new_state, summary, discovery_failures(cut))
+
+
+def discovery_failures(cut: DataFrame) -> DataFrame:
+    """The classified items that could not be saved, each with its place in the feed."""
+    return cut.where(F.col("outcome").isin("malformed", "date_missing")).select(
         "source_site", "run_id", "page", "pos", "source_listing_id",
         F.col("outcome").alias("reason"),
     )
-    return DiscoveryResult(new_state, summary, failures)
 
 
 # ---------------------------------------------------------------- ingest

@@ -59,6 +59,31 @@ def discover_stage(ws, stage, tables, state, site, run_id, now, max_candidates,
     return out
 
 
+def discover_day_stage(ws, tables, state, scrape_date, now, max_candidates, sites):
+    """Apply every run with ``scrape_date`` at once, with the result of one after another.
+
+    The more a site is crawled the more runs a day has, so the state is merged once for all
+    of them. A day without runs leaves it as it is.
+    """
+    day = scrape_date if isinstance(scrape_date, dt.date) else dt.date.fromisoformat(str(scrape_date))
+    landed = tables.feed_pages.where(F.col("scrape_date") == F.lit(day))
+    if landed.isEmpty():
+        return
+
+    def build():
+        pages = tables.feed_pages.join(landed.select(*D.RUN).distinct(), D.RUN, "left_semi")
+        cut = materialize(D.apply_cutoff(D.feed_rows(pages, sites), max_candidates))
+        discovered, summary = backfill_from(cut, landed, state.discovered, lambda _: S.ts(now))
+        return {
+            "discovered_listings": discovered,
+            "discovery_summary": summary,
+            "discovery_failures": J.discovery_failures(cut),
+        }
+
+    out = ws.run_stage("discover", build, ["discovered_listings", "discovery_summary", "discovery_failures"])
+    state.discovered = out["discovered_listings"]
+
+
 def ingest_stage(ws, stage, tables, state, site, now, batch_size, sites):
     stored = state.stored[site]
 
@@ -131,22 +156,6 @@ def transform_job(spark, data_dir, workspace, source_site, now, batch_size=None,
     return out["transform_outcomes"]
 
 
-def runs_of_day(feed_pages: DataFrame, scrape_date) -> list:
-    """(site, run_id) of the runs with ``scrape_date``, by (first fetched_at, run_id).
-
-    The list holds one entry per run of one day, a small bounded set.
-    """
-    day = scrape_date if isinstance(scrape_date, dt.date) else dt.date.fromisoformat(str(scrape_date))
-    runs = (
-        feed_pages.where(F.col("scrape_date") == F.lit(day))
-        .groupBy("source_site", "run_id")
-        .agg(F.min("fetched_at").alias("t"))
-        .orderBy("t", "run_id", "source_site")
-        .collect()
-    )
-    return [(r["source_site"], int(r["run_id"])) for r in runs]
-
-
 def daily_run(
     spark: SparkSession,
     data_dir: str,
@@ -173,8 +182,7 @@ def daily_run(
     state = State(tables)
     if previous is not None:
         state.continue_from(Workspace(spark, previous), sites)
-    for i, (site, run_id) in enumerate(runs_of_day(tables.feed_pages, scrape_date)):
-        discover_stage(ws, f"{i:04d}-discover-{site}-{run_id}", tables, state, site, run_id, now, max_candidates, sites)
+    discover_day_stage(ws, tables, state, scrape_date, now, max_candidates, sites)
     for site in sites.both:
         ingest_stage(ws, f"ingest-{site}", tables, state, site, now, None, sites)
         if until == f"ingest-{site}":
